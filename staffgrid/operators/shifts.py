@@ -39,7 +39,7 @@ def shifts_in_use(shifts: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def _typed_form(requests: DataFrame) -> DataFrame:
     return requests.select(
-        "seq", "shift_id",
+        "seq", "shift_id", "shift_name",
         cut(utrim("shift_name"), 100).alias("name"),
         F.col("start_text"), F.col("end_text"), F.col("break_text"),
         parse_time_text("start_text").alias("start_time"),

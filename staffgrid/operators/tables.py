@@ -59,9 +59,10 @@ def _apply_tries(table: DataFrame, tries: DataFrame, spec: TableSpec) -> DataFra
     applied = tries.filter(F.col("outcome") == "applied")
     deletes = applied.filter(F.col("op") == "delete").select(F.col("_key").alias(key))
     updates = (applied.filter(F.col("op") == "update")
-               .select(F.col("_key").alias(key), F.col("after").alias("_after")))
+               .select(F.col("_key").alias(key), F.col("after").alias("_after"),
+                       F.lit(True).alias("_hit")))
     kept = table.select(*cols).join(deletes, key, "left_anti")
-    hit = F.col("_after").isNotNull()
+    hit = F.col("_hit").isNotNull()
     return (kept.join(updates, key, "left")
             .select(F.col(key), *[F.when(hit, F.col(f"_after.{c}")).otherwise(F.col(c)).alias(c)
                                   for c in cols[1:]]))
