@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.change import Change, next_ids, settle_latest
-from staffgrid.functions.credentials import DEFAULT_ITERATIONS, pbkdf2_encode
+from staffgrid.functions.credentials import DEFAULT_ITERATIONS, pbkdf2_encode, spread
 from staffgrid.functions.text import cut, form_login_key, is_admin_role, is_blank, login_key, utrim
 from staffgrid.schema import EMPLOYEES
 
@@ -122,7 +122,7 @@ def register_employees(employees: DataFrame, registrations: DataFrame,
     req = req.withColumn("outcome", outcome)
     req = req.withColumn("new_id", F.when(F.col("outcome") == "applied",
                                           next_ids(employees, "employee_id", registrations)))
-    accepted = req.filter(F.col("outcome") == "applied")
+    accepted = spread(req.filter(F.col("outcome") == "applied"))
     added = accepted.select(
         F.col("new_id").alias("employee_id"), "login",
         pbkdf2_encode(cut("password", 200), F.lit(iterations)).alias("password_hash"),

@@ -91,9 +91,10 @@ def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tu
 
     Updates and deletes share their key's single try. If any change conflicts,
     or the changed table breaks a rule of :func:`check_constraints`, the output
-    is the input table and nothing counts as applied. The gate is one scalar
-    subquery, so both outcomes are planned in a single job. Returns the change
-    and a one-row ``(applied_rows, committed)`` report.
+    is the input table and nothing counts as applied. The decision is taken
+    once, by one aggregate job over the tries and the changed table, before
+    the outputs are planned; the outputs then carry it as a literal. Returns
+    the change and a one-row ``(applied_rows, committed)`` report.
     """
     key = spec.key
     inserted = insert_rows(table, changes, spec)
@@ -101,17 +102,16 @@ def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tu
     changed = _apply_tries(inserted.table, tries, spec)
     conflicts = tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
     broken = check_constraints(changed, spec).select(F.lit(1).alias("_bad"))
-    n_bad = conflicts.unionByName(broken).agg(F.count(F.lit(1))).scalar()
-    commit = n_bad == 0
-    new_table = changed.filter(commit).unionByName(table.select(*spec.columns).filter(~commit))
+    committed = conflicts.unionByName(broken).limit(1).count() == 0
+    new_table = changed if committed else table.select(*spec.columns)
     outcomes = (inserted.outcomes.select("seq", "outcome", key)
                 .unionByName(tries.select("seq", "outcome", F.col("_key").alias(key))))
-    outcomes = outcomes.withColumn(
-        "outcome", F.when(commit | (F.col("outcome") == "conflict"), F.col("outcome"))
-        .otherwise(F.lit("rolled_back")))
+    if not committed:
+        outcomes = outcomes.withColumn(
+            "outcome", F.when(F.col("outcome") == "conflict", "conflict").otherwise("rolled_back"))
     report = outcomes.agg(
         F.count_if(F.col("outcome") == "applied").cast("bigint").alias("applied_rows"),
-        F.first(commit).alias("committed"))
+        F.lit(committed).alias("committed"))
     return Change(new_table, outcomes), report
 
 

@@ -7,17 +7,24 @@ reads prune to the dates they need.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.change import Change
 
 
+def _path_of(uri: str) -> str:
+    parsed = urlparse(uri)
+    return (parsed.path if parsed.scheme in ("", "file") else uri).rstrip("/")
+
+
 def _refuse_input_overlap(df: DataFrame, target: str) -> None:
-    t = target.rstrip("/")
+    t = _path_of(target)
     for f in df.inputFiles():
-        p = f.split(":", 1)[1] if f.startswith("file:") else f
-        if p.startswith(t + "/") or p == t or f.startswith(t + "/"):
+        p = _path_of(f)
+        if p == t or p.startswith(t + "/"):
             raise ValueError(f"refusing to write {target}: the input reads {f}")
 
 
