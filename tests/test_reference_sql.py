@@ -23,8 +23,9 @@ ORDERED = {"employee_directory", "department_list", "shift_catalog", "pending_le
 
 def job_for(name: str):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == m.__name__:
+            return fn
     return None
 
 
