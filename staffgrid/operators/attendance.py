@@ -39,11 +39,17 @@ def _stamp() -> Column:
 
 
 def punch_days(used: DataFrame) -> DataFrame:
-    """Per employee-day: ``first_in`` and ``last_out`` as (ts, seq) structs."""
+    """Per employee-day: ``first_in`` and ``last_out`` as (ts, seq) structs.
+
+    ``min_seq`` is the day's smallest seq, from which new rows' ids are
+    numbered. This aggregate is all the folds need from the punch log, so a
+    job may compute it once and reuse it.
+    """
     is_in = F.col("kind") == "in"
     return used.groupBy(*DAY).agg(
         F.min(F.when(is_in, _stamp())).alias("first_in"),
-        F.max(F.when(~is_in, _stamp())).alias("last_out"))
+        F.max(F.when(~is_in, _stamp())).alias("last_out"),
+        F.min("seq").alias("min_seq"))
 
 
 def _marked(attendance: DataFrame) -> DataFrame:
@@ -59,12 +65,15 @@ def check_in(attendance: DataFrame, punches: DataFrame) -> Change:
     the first punch's seq. Outcomes: one per employee-day with a punch,
     'updated' or 'inserted'.
     """
-    used = usable_punches(punches, ("in",))
-    days = punch_days(used).select(*DAY, "first_in")
-    joined = _marked(attendance).join(days, DAY, "full_outer")
+    return check_in_days(attendance, punch_days(usable_punches(punches, ("in",))))
+
+
+def check_in_days(attendance: DataFrame, days: DataFrame) -> Change:
+    """:func:`check_in` from the per-day aggregate of the in-punches."""
+    joined = _marked(attendance).join(days.select(*DAY, "first_in"), DAY, "full_outer")
     hit = F.col("first_in").isNotNull()
     stored = F.col("_stored").isNotNull()
-    new_id = next_ids(attendance, "attendance_id", used, row_seq="first_in.seq")
+    new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
     table = joined.select(
         F.when(stored, F.col("attendance_id")).otherwise(new_id).alias("attendance_id"),
         *DAY,
@@ -86,8 +95,12 @@ def check_out(attendance: DataFrame, punches: DataFrame) -> Change:
     A day without a record changes nothing (outcome 'no_row'), so a check-out
     after midnight never closes the previous day's record.
     """
-    used = usable_punches(punches, ("out",))
-    days = punch_days(used).select(*DAY, "last_out")
+    return check_out_days(attendance, punch_days(usable_punches(punches, ("out",))))
+
+
+def check_out_days(attendance: DataFrame, days: DataFrame) -> Change:
+    """:func:`check_out` from the per-day aggregate of the out-punches."""
+    days = days.select(*DAY, "last_out")
     table = (_marked(attendance).join(days, DAY, "left")
              .withColumn("check_out", F.when(F.col("last_out").isNotNull(), F.col("last_out.ts"))
                          .otherwise(F.col("check_out")))
@@ -129,12 +142,15 @@ def apply_punches(attendance: DataFrame, punches: DataFrame) -> Change:
     in add nothing. Outcomes: one per employee-day with a usable punch:
     'updated', 'inserted' or 'no_row'.
     """
-    used = usable_punches(punches)
-    days = punch_days(used)
-    joined = _marked(attendance).join(days, DAY, "full_outer")
+    return fold_punch_days(attendance, punch_days(usable_punches(punches)))
+
+
+def fold_punch_days(attendance: DataFrame, days: DataFrame) -> Change:
+    """:func:`apply_punches` from the per-day aggregate of the punch log."""
+    joined = _marked(attendance).join(days.select(*DAY, "first_in", "last_out"), DAY, "full_outer")
     stored = F.col("_stored").isNotNull()
     keep = stored | F.col("first_in").isNotNull()
-    new_id = next_ids(attendance, "attendance_id", used, row_seq="first_in.seq")
+    new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
     folded = fold_day(stored, F.col("first_in"), F.col("last_out"),
                       F.col("check_in"), F.col("check_out"), F.col("status"))
     table = joined.filter(keep).select(

@@ -36,14 +36,25 @@ def validate_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(ops.validate_punches(pun, emp), new_location(spark, "punch_quarantine"), None)
 
 
+def punch_days(punches: DataFrame, kinds: tuple[str, ...] = ops.PUNCH_KINDS) -> DataFrame:
+    """The per-day aggregate of the usable punches, checkpointed.
+
+    The new table and the outcomes both read it, so the punch log, the
+    largest table, is scanned and shuffled once.
+    """
+    return ops.punch_days(ops.usable_punches(punches, kinds)).checkpoint(eager=True)
+
+
 def check_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     att, pun = tables(spark, tables_dir, "attendance", "punches")
-    return publish(spark, "check_in", ops.check_in(att, pun), "work_date").table
+    change = ops.check_in_days(att, punch_days(pun, ("in",)))
+    return publish(spark, "check_in", change, "work_date").table
 
 
 def check_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     att, pun = tables(spark, tables_dir, "attendance", "punches")
-    return publish(spark, "check_out", ops.check_out(att, pun), "work_date").table
+    change = ops.check_out_days(att, punch_days(pun, ("out",)))
+    return publish(spark, "check_out", change, "work_date").table
 
 
 def apply_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,4 +65,5 @@ def apply_punches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     att, pun, emp = tables(spark, tables_dir, "attendance", "punches", "employees")
     write_table(ops.validate_punches(pun, emp), new_location(spark, "punch_quarantine"), None)
-    return publish(spark, "apply_punches", ops.apply_punches(att, pun), "work_date").table
+    change = ops.fold_punch_days(att, punch_days(pun))
+    return publish(spark, "apply_punches", change, "work_date").table

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +72,26 @@ def publish_change(change: Change, target: str, partition_by: str | None = None)
     table = write_table(change.table, f"{target}/table", partition_by)
     outcomes = write_table(change.outcomes, f"{target}/outcomes", None)
     return Change(table, outcomes)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def freeze(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` unless a completed copy is already there; read it back.
+
+    Used for inputs that every micro-batch of a stream reads: they are derived
+    once, and a restarted stream finds and reuses the same copy.
+    """
+    spark = df.sparkSession
+    if not is_written(spark, path):
+        writer = df.write.mode("overwrite")
+        writer = writer.partitionBy(partition_by) if partition_by else writer
+        writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffgrid.operators.attendance import fold_day, usable_punches
 from staffgrid.schema import PUNCHES
+from staffgrid.sources.sinks import freeze
 from staffgrid.streaming.common import batch_writer, event_time, latest_per_key
 
 DAY = ["employee_id", "work_date"]
@@ -47,14 +48,25 @@ def fold_updates(updates: DataFrame, base: DataFrame) -> DataFrame:
             .select(*DAY, *cols))
 
 
+def frozen_base(base: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """The base records per day, written once beside the stream's checkpoint.
+
+    Every micro-batch joins its changed days with this table, so it is derived
+    from the base snapshot once, not per batch, and a restarted stream reuses
+    the same records. It is partitioned by work_date: a micro-batch touching
+    a few dates reads only those folders.
+    """
+    return freeze(base_days(base), f"{checkpoint_dir}/base_days", "work_date")
+
+
 def start_attendance_stream(spark: SparkSession, punch_dir: str, base: DataFrame,
                             sink_dir: str, checkpoint_dir: str, lateness: str = "4 days",
                             files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream from a folder of punch files; returns the running query.
 
-    ``base`` should be a stable snapshot (for example a written table): it is
-    reduced to one record per day and joined with every micro-batch's changes.
+    ``base`` is the fixed attendance snapshot the punches apply to; its
+    per-day records are frozen beside the checkpoint on the first start.
     """
     reader = spark.readStream.schema(PUNCHES)
     if files_per_batch:
@@ -67,7 +79,7 @@ def start_attendance_stream(spark: SparkSession, punch_dir: str, base: DataFrame
             .agg(F.min(F.when(is_in, stamp)).alias("first_in"),
                  F.max(F.when(~is_in, stamp)).alias("last_out"))
             .drop("window"))
-    base_by_day = base_days(base)
+    base_by_day = frozen_base(base, checkpoint_dir)
     writer = (days.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(batch_writer(sink_dir, lambda b: fold_updates(b, base_by_day))))

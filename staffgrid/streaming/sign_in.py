@@ -3,6 +3,9 @@
 Each micro-batch runs the batch verification unchanged (login resolution,
 native checks, PBKDF2 only for hashed credentials), so the stream's result
 equals the batch result over all attempts. Output is written per batch id.
+The accounts each login key opens are derived once per run and written beside
+the checkpoint, instead of being re-derived from the employees table in every
+micro-batch.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staffgrid.operators.credentials import verify_credentials
+from staffgrid.operators.staff import account_winners
 from staffgrid.schema import LOGIN_ATTEMPTS
+from staffgrid.sources.sinks import freeze
 from staffgrid.streaming.common import batch_writer, latest_per_key
 
 
@@ -22,9 +27,10 @@ def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataF
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     attempts = reader.parquet(attempt_dir)
+    accounts = freeze(account_winners(employees), f"{checkpoint_dir}/accounts")
     writer = (attempts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(sink_dir, lambda b: verify_credentials(b, employees))))
+              .foreachBatch(batch_writer(sink_dir, lambda b: verify_credentials(b, None, accounts))))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
