@@ -7,6 +7,7 @@ reads prune to the dates they need.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
@@ -87,11 +88,17 @@ def freeze(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     """Write ``df`` to ``path`` unless a completed copy is already there; read it back.
 
     Used for inputs that every micro-batch of a stream reads: they are derived
-    once, and a restarted stream finds and reuses the same copy.
+    once, and a restarted stream finds and reuses the same copy. Nothing is
+    ever deleted: if an earlier attempt left ``path`` incomplete, this run
+    writes a fresh sibling folder instead.
     """
     spark = df.sparkSession
     if not is_written(spark, path):
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         writer = writer.partitionBy(partition_by) if partition_by else writer
-        writer.parquet(path)
+        try:
+            writer.parquet(path)
+        except AnalysisException:
+            path = f"{path}-{uuid.uuid4().hex[:8]}"
+            writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
