@@ -21,13 +21,20 @@ SHEET_COLUMNS = ["has_plan", "plan_start", "plan_end", "plan_status",
                  "has_attendance", "check_in", "check_out", "attendance_status"]
 
 
-def day_sheet_of(plan: DataFrame, daily: DataFrame) -> DataFrame:
-    """Full outer join of an effective plan and a daily attendance."""
+def day_sheet_of(plan: DataFrame, daily: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Full outer join of an effective plan and a daily attendance.
+
+    With ``keys`` (employee_id, work_date), one row per requested key instead,
+    from two left joins: a key with neither plan nor record gets both flags
+    false.
+    """
     p = plan.select(*DAY, F.lit(True).alias("_p"), "plan_start", "plan_end",
                     F.col("status").alias("plan_status"))
     a = daily.select(*DAY, F.lit(True).alias("_a"), "check_in", "check_out",
                      F.col("status").alias("attendance_status"))
-    return (p.join(a, DAY, "full_outer")
+    joined = (keys.select(*DAY).join(p, DAY, "left").join(a, DAY, "left") if keys is not None
+              else p.join(a, DAY, "full_outer"))
+    return (joined
             .select(*DAY,
                     F.col("_p").isNotNull().alias("has_plan"), "plan_start", "plan_end",
                     "plan_status",
@@ -35,9 +42,15 @@ def day_sheet_of(plan: DataFrame, daily: DataFrame) -> DataFrame:
                     "attendance_status"))
 
 
-def day_sheet(schedules: DataFrame, shifts: DataFrame, attendance: DataFrame) -> DataFrame:
-    """Every employee-day with a plan or an attendance record."""
-    return day_sheet_of(effective_plan(schedules, shifts), daily_attendance(attendance))
+def day_sheet(schedules: DataFrame, shifts: DataFrame, attendance: DataFrame,
+              keys: DataFrame | None = None) -> DataFrame:
+    """Every employee-day with a plan or an attendance record (or the given keys)."""
+    if keys is not None:
+        # Only the requested employee-days are planned and reduced.
+        wanted = keys.select(*DAY).distinct()
+        schedules = schedules.join(wanted, DAY, "left_semi")
+        attendance = attendance.join(wanted, DAY, "left_semi")
+    return day_sheet_of(effective_plan(schedules, shifts), daily_attendance(attendance), keys)
 
 
 def today_view(employees: DataFrame, schedules: DataFrame, shifts: DataFrame,

@@ -43,8 +43,14 @@ def pending_leaves_by_department(leaves: DataFrame, employees: DataFrame,
                     F.col("n_pending").cast("bigint"), "first_start"))
 
 
-def leave_history(leaves: DataFrame) -> DataFrame:
-    """Every leave request in any status: by employee, latest start first."""
+def leave_history(leaves: DataFrame, employee_ids: DataFrame | None = None) -> DataFrame:
+    """Every leave request in any status: by employee, latest start first.
+
+    ``employee_ids`` (one column ``employee_id``) limits the history to those
+    employees with a semi join, for an employee's own view.
+    """
+    if employee_ids is not None:
+        leaves = leaves.join(employee_ids.select("employee_id"), "employee_id", "left_semi")
     return (leaves.select("employee_id", "leave_id", "type", "status", "start_date",
                           "end_date", "reason")
             .orderBy("employee_id", F.desc("start_date"), "leave_id"))

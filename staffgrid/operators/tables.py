@@ -115,6 +115,39 @@ def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tu
     return Change(new_table, outcomes), report
 
 
+def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame]
+                     ) -> tuple[dict[str, Change], bool]:
+    """Apply change records to several core tables, all of them or none.
+
+    Each table's batch is tried as in :func:`apply_changeset`; if any table has
+    a conflict or a broken rule, every table is returned unchanged.
+    """
+    tried = {}
+    for name, chg in changes.items():
+        spec = CORE_TABLES[name]
+        table = tables[name]
+        inserted = insert_rows(table, chg, spec)
+        tries = _tries(table, chg, ("update", "delete"), spec)
+        changed = _apply_tries(inserted.table, tries, spec)
+        outcomes = (inserted.outcomes.select("seq", "outcome", F.col(spec.key).alias("row_id"))
+                    .unionByName(tries.select("seq", "outcome", F.col("_key").alias("row_id"))))
+        bad = (tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
+               .unionByName(check_constraints(changed, spec).select(F.lit(1).alias("_bad"))))
+        tried[name] = (changed, outcomes, bad)
+    all_bad = reduce(DataFrame.unionByName, [b for _, _, b in tried.values()])
+    committed = all_bad.limit(1).count() == 0
+    result = {}
+    for name, (changed, outcomes, _) in tried.items():
+        if committed:
+            result[name] = Change(changed, outcomes)
+        else:
+            result[name] = Change(
+                tables[name].select(*CORE_TABLES[name].columns),
+                outcomes.withColumn("outcome", F.when(F.col("outcome") == "conflict", "conflict")
+                                    .otherwise("rolled_back")))
+    return result, committed
+
+
 def merge_snapshot(table: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """Upsert whole rows by key, incoming rows winning; originals are not checked.
 

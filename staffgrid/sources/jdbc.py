@@ -39,3 +39,16 @@ def read_jdbc(spark: SparkSession, url: str, name: str, num_slices: int = 8,
     by_lower = {c.lower(): c for c in raw.columns}
     return raw.select(*[F.col(by_lower[pascal(f.name).lower()]).cast(f.dataType).alias(f.name)
                         for f in spec.schema.fields])
+
+
+def write_jdbc(df: DataFrame, url: str, name: str, db_table: str | None = None,
+               properties: dict[str, str] | None = None) -> None:
+    """Append rows of core table ``name`` to a database table, PascalCase columns.
+
+    Each task inserts its own partition in batches; keys the database
+    generates should be left out of ``df``.
+    """
+    spec = CORE_TABLES[name]
+    out = df.select(*[F.col(f.name).alias(pascal(f.name)) for f in spec.schema.fields
+                      if f.name in df.columns])
+    out.write.jdbc(url, db_table or pascal(name), mode="append", properties=properties or {})

@@ -305,3 +305,36 @@ def test_check_constraints_rules(spark):
     got = {(r.row_id, r.column_name, r.rule) for r in tables.check_constraints(sch, SCHEDULES).collect()}
     assert got == {(1, "schedule_id", "duplicate_key"), (1, "status", "null_required"),
                    (1, "status", "too_long")}
+
+
+def test_day_sheet_for_requested_keys(spark):
+    sch = frame(spark, "schedules", [(1, 7, D, None, None, None, "Planned")])
+    att = frame(spark, "attendance", [(1, 8, D, None, None, "Absent")])
+    keys = spark.createDataFrame([(7, D), (9, D)], "employee_id long, work_date date")
+    sheet = {r.employee_id: (r.has_plan, r.has_attendance) for r in
+             daysheet.day_sheet(sch, frame(spark, "shifts", NO_SHIFTS), att, keys).collect()}
+    assert sheet == {7: (True, False), 9: (False, False)}
+
+
+def test_leave_history_for_some_employees(spark):
+    lv = frame(spark, "leaves", [(1, 3, "Sick", "Approved", D, D, None),
+                                 (2, 3, "Sick", "Pending", day("2024-03-09"), day("2024-03-09"), None),
+                                 (3, 4, "Sick", "Pending", D, D, None)])
+    ids = spark.createDataFrame([(3,)], "employee_id long")
+    assert [r.leave_id for r in leaves.leave_history(lv, ids).collect()] == [2, 1]
+
+
+def test_changesets_across_tables_are_all_or_nothing(spark):
+    sch = frame(spark, "schedules", [(1, 7, D, None, None, None, "Planned")])
+    dep = frame(spark, "departments", [(1, "Ops")])
+    dep_changes = spark.createDataFrame(
+        [(1, "update", (1, "Wrong"), (1, "Operations"))],
+        "seq long, op string, before struct<department_id:bigint,name:string>, "
+        "after struct<department_id:bigint,name:string>")
+    sch_changes = changes(spark, [(1, "update", (1, 7, D, None, None, None, "Planned"),
+                                   (1, 7, D, 1, None, None, "Confirmed"))])
+    result, committed = tables.apply_changesets({"schedules": sch, "departments": dep},
+                                                {"schedules": sch_changes, "departments": dep_changes})
+    assert not committed
+    assert by_key(result["schedules"].table, "schedule_id")[1]["status"] == "Planned"
+    assert [r.outcome for r in result["schedules"].outcomes.collect()] == ["rolled_back"]
