@@ -8,14 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame]) -> Callable:
+def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame],
+                 persist: bool = False) -> Callable:
     """A foreachBatch function that writes each micro-batch to its own folder.
 
     The folder is named by batch id and written in overwrite mode, so a batch
     that Spark re-runs after a failure replaces its earlier partial output.
+    With ``persist`` the micro-batch is kept for the duration of the call,
+    for transforms that read it more than once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        if persist:
+            batch = batch.persist()
+        try:
+            transform(batch).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        finally:
+            if persist:
+                batch.unpersist()
     return write
 
 
