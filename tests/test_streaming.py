@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from staffgrid.operators.attendance import apply_punches
@@ -43,7 +45,17 @@ def expected(spark, punches):
                   and ((r.employee_id, r.work_date) in base_days or r.check_in is not None))
 
 
-def test_stream_equals_batch_fold_after_restart(spark, scratch):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_stream_equals_batch_fold_after_restart(spark, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        run_restart_case(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def run_restart_case(spark, scratch):
     base = frame(spark, "attendance", STORED)
     src, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
     for i, rows in enumerate(BATCHES[:2]):
