@@ -22,7 +22,7 @@ class Change:
 
 
 def next_ids(table: DataFrame, key: str, requests: DataFrame, seq: str = "seq",
-             row_seq: str | None = None) -> Column:
+             row_seq: str | None = None, high_water: int | None = None) -> Column:
     """Generated ids for new rows: ``H + 1 + seq - m``.
 
     H is the table's largest key (0 when empty) and m the smallest seq of the
@@ -30,8 +30,11 @@ def next_ids(table: DataFrame, key: str, requests: DataFrame, seq: str = "seq",
     collide with stored keys. Both scalars are planned as scalar subqueries,
     computed once by partial aggregation. ``row_seq`` names the seq of the
     row being numbered when it differs from the batch's ``seq`` column.
+    Pass ``high_water`` (the largest id ever issued) to never reuse the id of
+    a deleted row.
     """
-    high = table.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+    high = (F.lit(high_water).cast("bigint") if high_water is not None
+            else table.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar())
     low = requests.agg(F.min(seq).cast("bigint")).scalar()
     return (high + F.lit(1) + F.col(row_seq or seq) - low).cast("bigint")
 

@@ -27,12 +27,17 @@ def _expand(row: str, columns: list[str]) -> list[Column]:
     return [F.col(f"{row}.{c}").alias(c) for c in columns]
 
 
-def insert_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change:
-    """Append the rows of insert records with generated keys; nothing validated."""
+def insert_rows(table: DataFrame, changes: DataFrame, spec: TableSpec,
+                high_water: int | None = None) -> Change:
+    """Append the rows of insert records with generated keys; nothing validated.
+
+    Keys are ``H + 1 + seq - m``; ``high_water`` replaces H, the largest
+    stored key, when deleted keys must not come back.
+    """
     ins = changes.filter(F.col("op") == "insert")
     key = spec.key
     cols = spec.columns
-    ins = ins.withColumn("_id", next_ids(table, key, ins))
+    ins = ins.withColumn("_id", next_ids(table, key, ins, high_water=high_water))
     added = ins.select(F.col("_id").alias(key), *_expand("after", cols[1:]))
     out = ins.select("seq", F.lit("applied").alias("outcome"), F.col("_id").alias(key))
     return Change(table.select(*cols).unionByName(added), out)
@@ -152,14 +157,18 @@ def merge_snapshot(table: DataFrame, incoming: DataFrame, spec: TableSpec) -> Da
     """Upsert whole rows by key, incoming rows winning; originals are not checked.
 
     ``incoming`` holds ``(seq, row)``; for a key given several times the
-    largest seq wins.
+    largest seq wins. Fields of ``row`` that the table lacks become new
+    columns, null for the stored rows.
     """
-    key, cols = spec.key, spec.columns
+    key = spec.key
+    fields = [f.name for f in incoming.schema["row"].dataType.fields]
     latest = (incoming.filter(F.col(f"row.{key}").isNotNull())
               .groupBy(F.col(f"row.{key}").alias(key))
               .agg(F.max_by("row", "seq").alias("row"))
-              .select(*_expand("row", cols)))
-    return table.select(*cols).join(latest.select(key), key, "left_anti").unionByName(latest)
+              .select(*_expand("row", fields)))
+    kept = table.join(latest.select(key), key, "left_anti")
+    merged = kept.unionByName(latest, allowMissingColumns=True)
+    return merged.select(*table.columns, *[c for c in fields if c not in table.columns])
 
 
 def incoming_rows(changes: DataFrame) -> DataFrame:

@@ -87,3 +87,18 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = apply_punches(att.coalesce(1), pun.coalesce(1)).table.collect()
     many = apply_punches(att.repartition(7), pun.repartition(13, "seq")).table.collect()
     assert sorted(one) == sorted(many)
+
+
+def test_time_ordered_split_changes_only_new_ids(spark):
+    """Folding a log in two time-ordered parts equals folding it at once."""
+    from pyspark.sql import functions as F
+    from staffgrid.sources.tables import load
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+    att, pun = load(spark, d, "attendance"), load(spark, d, "punches")
+    cut = F.lit("2024-04-10 00:00:00").cast("timestamp_ntz")
+    early, late = pun.filter(F.col("ts") < cut), pun.filter(~(F.col("ts") < cut) | F.col("ts").isNull())
+    once = apply_punches(att, pun).table.drop("attendance_id").collect()
+    first = apply_punches(att, early).table.checkpoint(eager=True)
+    twice = apply_punches(first, late).table.drop("attendance_id").collect()
+    assert sorted(once) == sorted(twice)
