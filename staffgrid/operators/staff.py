@@ -117,7 +117,7 @@ def register_employees(employees: DataFrame, registrations: DataFrame,
                 .agg(F.min("seq").alias("_first")))
     req = req.join(stored, "login_key", "left").join(first_ok, "login_key", "left")
     outcome = (F.when(F.col("check") != "ok", F.col("check"))
-               .when(F.col("_stored") | (F.col("seq") != F.col("_first")), "login_taken")
+               .when(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_first")), "login_taken")
                .otherwise("applied"))
     req = req.withColumn("outcome", outcome)
     req = req.withColumn("new_id", F.when(F.col("outcome") == "applied",
