@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 

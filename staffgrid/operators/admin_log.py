@@ -47,6 +47,7 @@ def _tag(outcomes: DataFrame, action: str, target: str) -> DataFrame:
 
 def process_admin_actions(employees: DataFrame, leaves: DataFrame, shifts: DataFrame,
                           admin_actions: DataFrame) -> Replay:
+    """Replay the admin log: new employees, leaves and shifts, and one outcome per action."""
     log = admin_actions.checkpoint(eager=True)
     deleted = staff_ops.delete_employees(employees, log)
     roles = staff_ops.set_roles(employees, log)

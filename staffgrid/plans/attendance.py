@@ -11,21 +11,25 @@ from staffgrid.workspace import new_location
 
 
 def daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per employee-day (the lowest attendance id), clock times as HH:mm."""
     (att,) = tables(spark, tables_dir, "attendance")
     return ops.daily_attendance(att)
 
 
 def open_check_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored records with a check-in and no check-out, such as unclosed night shifts."""
     (att,) = tables(spark, tables_dir, "attendance")
     return ops.open_check_ins(att)
 
 
 def duplicate_attendance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days holding several records, and the one daily views keep."""
     (att,) = tables(spark, tables_dir, "attendance")
     return ops.duplicate_attendance_days(att)
 
 
 def approx_daily_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct employees who checked in, per date; one mergeable sketch per date."""
     (pun,) = tables(spark, tables_dir, "punches")
     return ops.approx_daily_headcount(pun)
 
@@ -46,12 +50,14 @@ def punch_days(punches: DataFrame, kinds: tuple[str, ...] = ops.PUNCH_KINDS) ->
 
 
 def check_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the check-in punches: fill or create each day's record, mark it Present; publish it."""
     att, pun = tables(spark, tables_dir, "attendance", "punches")
     change = ops.check_in_days(att, punch_days(pun, ("in",)))
     return publish(spark, "check_in", change, "work_date").table
 
 
 def check_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the check-out punches to existing records (days without one are no_row); publish it."""
     att, pun = tables(spark, tables_dir, "attendance", "punches")
     change = ops.check_out_days(att, punch_days(pun, ("out",)))
     return publish(spark, "check_out", change, "work_date").table

@@ -11,6 +11,7 @@ from staffgrid.workspace import new_location
 
 
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """Typed scans of the named tables from ``tables_dir``."""
     return [load(spark, tables_dir, n) for n in names]
 
 

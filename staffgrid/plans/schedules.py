@@ -15,32 +15,38 @@ TODAY = "2024-03-15"
 
 
 def effective_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee-day's planned start, end and status from its newest schedule row."""
     sch, sh = tables(spark, tables_dir, "schedules", "shifts")
     return schedules.effective_plan(sch, sh)
 
 
 def superseded_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows hidden by a newer row for the same employee-day, for clean-up."""
     (sch,) = tables(spark, tables_dir, "schedules")
     return schedules.superseded_schedules(sch)
 
 
 def shifts_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule rows and effective plans per shift template, before editing or deleting one."""
     sh, sch = tables(spark, tables_dir, "shifts", "schedules")
     return shift_ops.shifts_in_use(sh, sch)
 
 
 def day_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee-day's effective plan beside its attendance record, with presence flags."""
     sch, sh, att = tables(spark, tables_dir, "schedules", "shifts", "attendance")
     return daysheet.day_sheet(sch, sh, att)
 
 
 def today_view(spark: SparkSession, tables_dir: str, day: str = TODAY) -> DataFrame:
+    """Every employee's panel for one date: plan and attendance, or their absence."""
     emp, sch, sh, att = tables(spark, tables_dir, "employees", "schedules", "shifts", "attendance")
     return daysheet.today_view(emp, sch, sh, att, day)
 
 
 def planned_without_attendance(spark: SparkSession, tables_dir: str,
                                period: tuple[str, str] = ATTENDANCE_PERIOD) -> DataFrame:
+    """Planned employee-days in the attendance period that have no record at all."""
     sch, sh, att = tables(spark, tables_dir, "schedules", "shifts", "attendance")
     # Days are independent, so both inputs can be cut to the period up front;
     # the date range then prunes the Parquet scans.
@@ -51,5 +57,6 @@ def planned_without_attendance(spark: SparkSession, tables_dir: str,
 
 
 def unplanned_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attendance records on employee-days that have no schedule row."""
     sch, sh, att = tables(spark, tables_dir, "schedules", "shifts", "attendance")
     return daysheet.unplanned_attendance(daysheet.day_sheet(sch, sh, att))

@@ -121,6 +121,7 @@ REQUEST_LOGS: dict[str, T.StructType] = {
 
 
 def schema_of(name: str) -> T.StructType:
+    """Declared schema of a core table or request log."""
     if name in CORE_TABLES:
         return CORE_TABLES[name].schema
     if name in REQUEST_LOGS:

@@ -49,6 +49,7 @@ def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of ``<name>.parquet`` files."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

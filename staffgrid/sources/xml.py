@@ -21,6 +21,7 @@ TIME_COLUMNS = {"start_time", "end_time", "planned_start", "planned_end"}
 
 
 def pascal(name: str) -> str:
+    """snake_case to the PascalCase names of exports and databases."""
     return "".join(p.capitalize() for p in name.split("_"))
 
 

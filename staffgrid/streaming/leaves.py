@@ -19,6 +19,7 @@ from staffgrid.schema import LEAVE_REQUESTS
 def start_leave_stream(spark: SparkSession, request_dir: str, sink_dir: str,
                        checkpoint_dir: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
+    """Start validating leave requests from a folder of files; returns the running query."""
     reader = spark.readStream.schema(LEAVE_REQUESTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

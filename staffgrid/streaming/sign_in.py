@@ -23,6 +23,7 @@ from staffgrid.streaming.common import batch_writer, latest_per_key
 def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataFrame,
                          sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
+    """Start verifying sign-in attempts from a folder of files; returns the running query."""
     reader = spark.readStream.schema(LOGIN_ATTEMPTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
