@@ -85,3 +85,19 @@ def unplanned_attendance(sheet: DataFrame) -> DataFrame:
     """Attendance records on employee-days that have no schedule row."""
     return (sheet.filter(F.col("has_attendance") & ~F.col("has_plan"))
             .select(*DAY, "check_in", "check_out", "attendance_status"))
+
+
+def recent_attendance(employees: DataFrame, attendance: DataFrame, day: _dt.date | str,
+                      days: int = 7) -> DataFrame:
+    """Each employee's daily attendance records over ``days`` dates up to ``day``.
+
+    The employee screen's recent-attendance panel: one row per existing
+    employee and date in the window that has a record, as daily_attendance
+    shows it. The date window prunes the attendance scan.
+    """
+    last = F.lit(day).cast("date")
+    first = F.date_sub(last, days - 1)
+    window = attendance.filter(F.col("work_date").between(first, last))
+    staff = employees.select("employee_id", "full_name")
+    return (daily_attendance(window).join(staff, "employee_id", "inner")
+            .select("employee_id", "full_name", "work_date", "check_in", "check_out", "status"))

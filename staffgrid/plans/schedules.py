@@ -60,3 +60,10 @@ def unplanned_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance records on employee-days that have no schedule row."""
     sch, sh, att = tables(spark, tables_dir, "schedules", "shifts", "attendance")
     return daysheet.unplanned_attendance(daysheet.day_sheet(sch, sh, att))
+
+
+def recent_attendance(spark: SparkSession, tables_dir: str, day: str = TODAY,
+                      days: int = 7) -> DataFrame:
+    """Each employee's attendance records over the week up to ``day``."""
+    emp, att = tables(spark, tables_dir, "employees", "attendance")
+    return daysheet.recent_attendance(emp, att, day, days)
