@@ -1,4 +1,7 @@
-"""Edge cases of the business rules, on small tables built in each test."""
+"""Edge cases of the business rules, on small tables built in each test.
+
+Logins, names and passwords in these tables are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -53,9 +56,12 @@ def fold(spark, stored, punches, op=attendance.apply_punches):
     return rows, {(r.employee_id, r.work_date): r.outcome for r in change.outcomes.collect()}
 
 
+def hhmm(t):
+    return t.strftime("%H:%M") if t else None
+
+
 def clock(r):
-    fmt = lambda t: t.strftime("%H:%M") if t else None
-    return fmt(r.check_in), fmt(r.check_out), r.status
+    return hhmm(r.check_in), hhmm(r.check_out), r.status
 
 
 def test_fold_in_out_in_out(spark):
