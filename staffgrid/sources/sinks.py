@@ -12,7 +12,6 @@ from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffgrid.change import Change
 
@@ -33,14 +32,12 @@ def _refuse_input_overlap(df: DataFrame, target: str) -> None:
 def write_parquet(df: DataFrame, target: str, partition_by: str | None = None) -> None:
     """Write ``df`` to a new folder; fails if ``target`` exists or is being read."""
     _refuse_input_overlap(df, target)
-    spark = df.sparkSession
     writer_df = df
     if partition_by:
-        # Range-partition on the date and then the row key: each task writes
-        # few date folders, and a date holding many rows is split across tasks.
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        second = df.columns[0] if df.columns[0] != partition_by else df.columns[1]
-        writer_df = df.repartitionByRange(n, F.col(partition_by), F.col(second))
+        # Rebalance on the date: each task writes one or a few date folders;
+        # adaptive execution splits a date holding many rows across tasks and
+        # merges small ones, so files stay near the advisory partition size.
+        writer_df = df.hint("rebalance", partition_by)
         writer_df.write.mode("errorifexists").partitionBy(partition_by).parquet(target)
     else:
         writer_df.write.mode("errorifexists").parquet(target)
