@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staffgrid.operators.attendance import fold_day, usable_punches
 from staffgrid.schema import PUNCHES
 from staffgrid.sources.sinks import freeze
-from staffgrid.streaming.common import batch_writer, event_time, latest_per_key
+from staffgrid.streaming.common import batch_writer, event_time, latest_per_key, read_batches
 
 DAY = ["employee_id", "work_date"]
 OUTPUT = ["employee_id", "work_date", "check_in", "check_out", "status"]
@@ -102,7 +103,13 @@ def start_attendance_stream(spark: SparkSession, punch_dir: str, base: DataFrame
     return writer.start()
 
 
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("employee_id", T.LongType()), T.StructField("work_date", T.DateType()),
+    T.StructField("check_in", T.TimestampNTZType()), T.StructField("check_out", T.TimestampNTZType()),
+    T.StructField("status", T.StringType())])
+
+
 def read_attendance_stream(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current attendance per employee-day: each day's newest emitted row."""
-    out = spark.read.parquet(sink_dir)
+    out = read_batches(spark, sink_dir, OUTPUT_SCHEMA)
     return latest_per_key(out, DAY).select(*OUTPUT)

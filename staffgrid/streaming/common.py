@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame],
@@ -45,3 +47,12 @@ def event_time(ts: Column) -> Column:
     seconds = F.hour(ts).cast("long") * 3600 + F.minute(ts) * 60 + F.second(ts)
     micros_of_day = seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")
     return F.timestamp_micros(day * 86_400_000_000 + micros_of_day)
+
+
+def read_batches(spark: SparkSession, sink_dir: str, schema: T.StructType) -> DataFrame:
+    """All per-batch folders of a sink with a ``batch_id`` column; empty before the first."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
+    try:
+        return spark.read.schema(full).parquet(sink_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], full)

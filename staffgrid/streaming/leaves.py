@@ -9,6 +9,7 @@ that when the accepted rows are appended.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +33,9 @@ def start_leave_stream(spark: SparkSession, request_dir: str, sink_dir: str,
 
 def read_leave_stream(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Everything the stream has committed, read through the sink's log."""
-    return spark.read.schema(
-        "seq bigint, outcome string, employee_id bigint, type string, start_date date, "
-        "end_date date, status string, reason string").parquet(sink_dir)
+    schema = ("seq bigint, outcome string, employee_id bigint, type string, start_date date, "
+              "end_date date, status string, reason string")
+    try:
+        return spark.read.schema(schema).parquet(sink_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -11,13 +11,14 @@ micro-batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staffgrid.operators.credentials import verify_credentials
 from staffgrid.operators.staff import account_winners
 from staffgrid.schema import LOGIN_ATTEMPTS
 from staffgrid.sources.sinks import freeze
-from staffgrid.streaming.common import batch_writer, latest_per_key
+from staffgrid.streaming.common import batch_writer, latest_per_key, read_batches
 
 
 def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataFrame,
@@ -36,7 +37,12 @@ def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataF
     return writer.start()
 
 
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("employee_id", T.LongType()),
+    T.StructField("outcome", T.StringType()), T.StructField("panel", T.StringType())])
+
+
 def read_sign_in_stream(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row per attempt seq, from the newest batch that wrote it."""
-    out = spark.read.parquet(sink_dir)
+    out = read_batches(spark, sink_dir, OUTPUT_SCHEMA)
     return latest_per_key(out, ["seq"]).select("seq", "employee_id", "outcome", "panel")

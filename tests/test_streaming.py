@@ -83,3 +83,10 @@ def test_leave_stream_writes_each_request_once(spark, scratch):
     got = sorted(tuple(r) for r in read_leave_stream(spark, sink).collect())
     want = sorted(tuple(r) for r in validate_leave_requests(spark.createDataFrame(rows, schema)).collect())
     assert got == want
+
+
+def test_readers_before_the_first_batch(spark, scratch):
+    from staffgrid.streaming.sign_in import read_sign_in_stream
+    assert read_attendance_stream(spark, f"{scratch}/none").count() == 0
+    assert read_sign_in_stream(spark, f"{scratch}/none").count() == 0
+    assert read_leave_stream(spark, f"{scratch}/none").count() == 0
