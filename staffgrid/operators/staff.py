@@ -53,12 +53,17 @@ def department_headcount(employees: DataFrame, departments: DataFrame) -> DataFr
                     F.col("n_employees").cast("bigint"), F.col("n_admins").cast("bigint")))
 
 
-def account_winners(employees: DataFrame) -> DataFrame:
-    """The account each login key opens: the highest employee_id holding it."""
-    best = F.max(F.struct("employee_id", "full_name", "role", "password_hash"))
+def account_winners(employees: DataFrame, with_credential: bool = False) -> DataFrame:
+    """The account each login key opens: the highest employee_id holding it.
+
+    The stored credential is carried only when asked for, since a field
+    inside the aggregated struct cannot be pruned later.
+    """
+    cols = ["employee_id", "full_name", "role"] + (["password_hash"] if with_credential else [])
+    best = F.max(F.struct(*cols))
     return (employees.withColumn("login_key", login_key("login"))
             .groupBy("login_key").agg(best.alias("w"))
-            .select("login_key", "w.employee_id", "w.full_name", "w.role", "w.password_hash"))
+            .select("login_key", *[f"w.{c}" for c in cols]))
 
 
 def resolve_accounts(attempts: DataFrame, employees: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataF
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     attempts = reader.parquet(attempt_dir)
-    accounts = freeze(account_winners(employees), f"{checkpoint_dir}/accounts")
+    accounts = freeze(account_winners(employees, with_credential=True),
+                      f"{checkpoint_dir}/accounts")
     writer = (attempts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(batch_writer(sink_dir, lambda b: verify_credentials(b, None, accounts))))

@@ -39,3 +39,8 @@ def test_directory_reads_only_the_columns_it_shows(spark):
 def test_headcount_uses_a_mergeable_sketch(spark):
     text = plan_text(attendance.approx_daily_headcount(spark, data_dir("sf0.001")))
     assert "partial_approx_count_distinct" in text
+
+
+def test_login_resolution_never_reads_credentials(spark):
+    text = plan_text(staff.resolve_accounts(spark, data_dir("sf0.001")))
+    assert "password_hash" not in text
