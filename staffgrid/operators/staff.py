@@ -130,7 +130,8 @@ def register_employees(employees: DataFrame, registrations: DataFrame,
     accepted = spread(req.filter(F.col("outcome") == "applied"))
     added = accepted.select(
         F.col("new_id").alias("employee_id"), "login",
-        pbkdf2_encode(cut("password", 200), F.lit(iterations)).alias("password_hash"),
+        pbkdf2_encode(cut("password", 200), F.lit(iterations),
+                      F.lit(None).cast("string")).alias("password_hash"),
         "full_name", F.lit("Employee").alias("role"), "department_id")
     table = employees.select(*EMPLOYEE_COLUMNS).unionByName(added)
     return Change(table, req.select("seq", "outcome", F.col("new_id").alias("employee_id")))
