@@ -241,7 +241,8 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         pkey = CORE_TABLES[parent].key
         ckey = CORE_TABLES[child].key
-        targets = tables[parent].select(F.col(pkey).alias(column)).distinct()
+        # An anti join needs no de-duplicated right side.
+        targets = tables[parent].select(F.col(pkey).alias(column))
         orphans = (tables[child].filter(F.col(column).isNotNull())
                    .join(targets, column, "left_anti")
                    .select(F.lit(child).alias("table_name"), F.col(ckey).alias("row_id"),
