@@ -8,15 +8,22 @@ survives the loss of any executor.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name shared storage. A local-mode session
+    without it (a laptop, a test) gets a new temporary folder as its
+    checkpoint folder, so that every later call uses the same one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staffgrid-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
