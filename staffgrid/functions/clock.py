@@ -49,10 +49,12 @@ def parse_time_text(c: Column | str) -> Column:
     """
     t = utrim(c)
     ok = t.rlike(TIME_TEXT)
-    h = F.regexp_extract(t, TIME_TEXT, 1).cast("int")
-    m = F.regexp_extract(t, TIME_TEXT, 2).cast("int")
+    # try_cast: a text that does not match gives empty captures, and ANSI
+    # casts of '' would fail the whole job.
+    h = F.regexp_extract(t, TIME_TEXT, 1).try_cast("int")
+    m = F.regexp_extract(t, TIME_TEXT, 2).try_cast("int")
     s_txt = F.regexp_extract(t, TIME_TEXT, 3)
-    s = F.when(F.length(s_txt) > 0, s_txt.cast("int")).otherwise(F.lit(0))
+    s = F.when(F.length(s_txt) > 0, s_txt.try_cast("int")).otherwise(F.lit(0))
     return F.when(ok & (h <= 23) & (m <= 59) & (s <= 59), h * 3600 + m * 60 + s)
 
 
