@@ -19,6 +19,7 @@ are small and feed several outputs, so they are checkpointed together once
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +41,8 @@ class Replay:
     outcomes: DataFrame
 
 
-def _tag(outcomes: DataFrame, action: str, target: str) -> DataFrame:
-    return outcomes.select("seq", F.lit(action).alias("action"), "outcome",
-                           F.col(target).cast("bigint").alias("target_id"))
+def _tag(outcomes: DataFrame, target: str) -> DataFrame:
+    return outcomes.select("seq", "outcome", F.col(target).cast("bigint").alias("target_id"))
 
 
 def process_admin_actions(employees: DataFrame, leaves: DataFrame, shifts: DataFrame,
@@ -140,21 +140,13 @@ def process_admin_actions(employees: DataFrame, leaves: DataFrame, shifts: DataF
     new_rows = added.table.join(shifts.select("shift_id"), "shift_id", "left_anti")
     new_shifts = base.unionByName(new_rows)
 
-    outcomes = (_tag(deleted.outcomes, "delete_employee", "employee_id")
-                .unionByName(_tag(role_out, "set_role", "employee_id"))
-                .unionByName(_tag(reset_out, "reset_credential", "employee_id"))
-                .unionByName(by_login.outcomes.select(
-                    "seq", F.lit("reset_by_login").alias("action"), "outcome",
-                    F.lit(None).cast("bigint").alias("target_id")))
-                .unionByName(_tag(decide_out.join(log.select("seq", "action"), "seq")
-                                  .select("seq", "outcome", "leave_id"), "decide_leave", "leave_id"))
-                .unionByName(_tag(added.outcomes, "add_shift", "shift_id"))
-                .unionByName(_tag(update_out, "update_shift", "shift_id"))
-                .unionByName(_tag(dropped.outcomes, "delete_shift", "shift_id")))
-    known = outcomes.select("seq")
-    unknown = (log.join(known, "seq", "left_anti")
-               .select("seq", F.col("action"), F.lit("unknown_action").alias("outcome"),
-                       F.lit(None).cast("bigint").alias("target_id")))
-    outcomes = outcomes.join(log.select("seq", F.col("action").alias("_a")), "seq") \
-        .withColumn("action", F.col("_a")).drop("_a").unionByName(unknown)
+    # One outcome per log row; kinds no operator handles are unknown_action.
+    settled = reduce(DataFrame.unionByName, [
+        _tag(deleted.outcomes, "employee_id"), _tag(role_out, "employee_id"),
+        _tag(reset_out, "employee_id"), _tag(decide_out, "leave_id"),
+        _tag(added.outcomes, "shift_id"), _tag(update_out, "shift_id"),
+        _tag(dropped.outcomes, "shift_id"),
+        by_login.outcomes.select("seq", "outcome", F.lit(None).cast("bigint").alias("target_id"))])
+    outcomes = (log.select("seq", "action").join(settled, "seq", "left")
+                .withColumn("outcome", F.coalesce("outcome", F.lit("unknown_action"))))
     return Replay(staff, new_leaves, new_shifts, outcomes.select(*OUTCOME))
