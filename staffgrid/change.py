@@ -60,8 +60,7 @@ def settle_latest(requests: DataFrame, target: str, verdict: str = "verdict",
 
 def settle_earliest(requests: DataFrame, target: str, seq: str = "seq") -> DataFrame:
     """Mark, per target, the smallest-seq request as tried (column ``tried``)."""
-    first = requests.groupBy(target).agg(F.min(seq).alias("_first_seq"))
-    joined = requests.join(first, on=requests[target].eqNullSafe(first[target]), how="left")
-    return (joined.drop(first[target])
-            .withColumn("tried", F.col(seq) == F.col("_first_seq"))
-            .drop("_first_seq"))
+    first = requests.groupBy(F.col(target).alias("_t")).agg(F.min(seq).alias("_first_seq"))
+    joined = requests.join(first, on=F.col(target).eqNullSafe(F.col("_t")), how="left")
+    return (joined.withColumn("tried", F.col(seq) == F.col("_first_seq"))
+            .drop("_t", "_first_seq"))
