@@ -48,8 +48,5 @@ def test_job_matches_reference_sql(spark, name, folder):
         assert sorted(got, key=sort_key) == sorted(want, key=sort_key), multiset_diff(got, want)
 
 
-def test_every_sql_file_has_a_job_or_a_stream():
-    streams = {"stream_attendance", "stream_leave_submissions", "read_xml_export"}
-    missing = [p.stem for p in SQL_DIR.glob("*.sql")
-               if job_for(p.stem) is None and p.stem not in streams]
-    assert missing == []
+def test_every_sql_file_has_a_job():
+    assert [p.stem for p in SQL_DIR.glob("*.sql") if job_for(p.stem) is None] == []
