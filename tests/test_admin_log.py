@@ -1,4 +1,7 @@
-"""The admin-log replay settles interacting actions by seq."""
+"""The admin-log replay settles interacting actions by seq.
+
+Accounts and credential values here are made up for the test.
+"""
 
 from __future__ import annotations
 
