@@ -68,25 +68,34 @@ def check_in(attendance: DataFrame, punches: DataFrame) -> Change:
     return check_in_days(attendance, punch_days(usable_punches(punches, ("in",))))
 
 
+def stored_days(attendance: DataFrame) -> DataFrame:
+    """The employee-days that hold at least one stored record, once each."""
+    return attendance.select(*DAY).distinct().withColumn("_stored", F.lit(True))
+
+
 def check_in_days(attendance: DataFrame, days: DataFrame) -> Change:
-    """:func:`check_in` from the per-day aggregate of the in-punches."""
-    joined = _marked(attendance).join(days.select(*DAY, "first_in"), DAY, "full_outer")
+    """:func:`check_in` from the per-day aggregate of the in-punches.
+
+    Stored rows meet their day's punches in a left join, whose skewed
+    partitions adaptive execution can split (a day may hold a huge group of
+    identical copies); days without a stored row come from the punch days
+    joined with the de-duplicated stored days.
+    """
+    days = days.select(*DAY, "first_in", "min_seq")
     hit = F.col("first_in").isNotNull()
-    stored = F.col("_stored").isNotNull()
+    kept = _marked(attendance).join(days.drop("min_seq"), DAY, "left").select(
+        "attendance_id", *DAY,
+        F.coalesce("check_in", "first_in.ts").alias("check_in"), "check_out",
+        F.when(hit, F.lit("Present")).otherwise(F.col("status")).alias("status"))
+    day_state = days.join(stored_days(attendance), DAY, "left")
     new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
-    table = joined.select(
-        F.when(stored, F.col("attendance_id")).otherwise(new_id).alias("attendance_id"),
-        *DAY,
-        F.when(stored, F.coalesce("check_in", "first_in.ts")).otherwise(F.col("first_in.ts"))
-        .alias("check_in"),
-        F.when(stored, F.col("check_out")).alias("check_out"),
-        F.when(hit, F.lit("Present")).otherwise(F.col("status")).alias("status"),
-    )
-    outcomes = (joined.filter(hit).groupBy(*DAY)
-                .agg(F.max(F.col("_stored").isNotNull()).alias("_had"))
-                .select(*DAY, F.when(F.col("_had"), "updated").otherwise("inserted")
-                        .alias("outcome")))
-    return Change(table.select(*ATTENDANCE_COLUMNS), outcomes)
+    added = (day_state.filter(F.col("_stored").isNull() & hit)
+             .select(new_id.alias("attendance_id"), *DAY, F.col("first_in.ts").alias("check_in"),
+                     F.lit(None).cast("timestamp_ntz").alias("check_out"),
+                     F.lit("Present").alias("status")))
+    outcomes = day_state.select(*DAY, F.when(F.col("_stored"), "updated").otherwise("inserted")
+                                .alias("outcome"))
+    return Change(kept.unionByName(added).select(*ATTENDANCE_COLUMNS), outcomes)
 
 
 def check_out(attendance: DataFrame, punches: DataFrame) -> Change:
@@ -105,8 +114,7 @@ def check_out_days(attendance: DataFrame, days: DataFrame) -> Change:
              .withColumn("check_out", F.when(F.col("last_out").isNotNull(), F.col("last_out.ts"))
                          .otherwise(F.col("check_out")))
              .select(*ATTENDANCE_COLUMNS))
-    stored_days = attendance.select(*DAY).distinct().withColumn("_stored", F.lit(True))
-    outcomes = (days.join(stored_days, DAY, "left")
+    outcomes = (days.join(stored_days(attendance), DAY, "left")
                 .select(*DAY, F.when(F.col("_stored"), "updated").otherwise("no_row")
                         .alias("outcome")))
     return Change(table, outcomes)
@@ -146,22 +154,29 @@ def apply_punches(attendance: DataFrame, punches: DataFrame) -> Change:
 
 
 def fold_punch_days(attendance: DataFrame, days: DataFrame) -> Change:
-    """:func:`apply_punches` from the per-day aggregate of the punch log."""
-    joined = _marked(attendance).join(days.select(*DAY, "first_in", "last_out"), DAY, "full_outer")
-    stored = F.col("_stored").isNotNull()
-    keep = stored | F.col("first_in").isNotNull()
+    """:func:`apply_punches` from the per-day aggregate of the punch log.
+
+    As in :func:`check_in_days`: a left join for the stored rows, and the
+    de-duplicated stored days to find the days that need a new row, so no
+    full outer join (which adaptive execution cannot split) is needed.
+    """
+    days = days.select(*DAY, "first_in", "last_out", "min_seq")
+    kept = _marked(attendance).join(days.drop("min_seq"), DAY, "left").select(
+        "attendance_id", *DAY,
+        *fold_day(True, F.col("first_in"), F.col("last_out"),
+                  F.col("check_in"), F.col("check_out"), F.col("status")))
+    day_state = days.join(stored_days(attendance), DAY, "left")
     new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
-    folded = fold_day(stored, F.col("first_in"), F.col("last_out"),
-                      F.col("check_in"), F.col("check_out"), F.col("status"))
-    table = joined.filter(keep).select(
-        F.when(stored, F.col("attendance_id")).otherwise(new_id).alias("attendance_id"),
-        *DAY, *folded)
-    touched = F.col("first_in").isNotNull() | F.col("last_out").isNotNull()
-    outcomes = (joined.filter(touched).groupBy(*DAY)
-                .agg(F.max(stored).alias("_had"), F.max(F.col("first_in").isNotNull()).alias("_in"))
-                .select(*DAY, F.when(F.col("_had"), "updated").when(F.col("_in"), "inserted")
-                        .otherwise("no_row").alias("outcome")))
-    return Change(table, outcomes)
+    fresh = F.col("_stored").isNull()
+    added = (day_state.filter(fresh & F.col("first_in").isNotNull())
+             .select(new_id.alias("attendance_id"), *DAY,
+                     *fold_day(False, F.col("first_in"), F.col("last_out"),
+                               F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz"),
+                               F.lit(None).cast("string"))))
+    outcomes = day_state.select(
+        *DAY, F.when(~fresh, "updated").when(F.col("first_in").isNotNull(), "inserted")
+        .otherwise("no_row").alias("outcome"))
+    return Change(kept.unionByName(added).select(*ATTENDANCE_COLUMNS), outcomes)
 
 
 def validate_punches(punches: DataFrame, employees: DataFrame) -> DataFrame:
