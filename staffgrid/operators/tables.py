@@ -91,22 +91,33 @@ def delete_if_unchanged(table: DataFrame, changes: DataFrame, spec: TableSpec) -
                   tries.select("seq", "outcome", F.col("_key").alias(spec.key)))
 
 
-def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[Change, DataFrame]:
+def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec,
+                    check: str = "table") -> tuple[Change, DataFrame]:
     """Apply inserts, updates and deletes all or nothing.
 
     Updates and deletes share their key's single try. If any change conflicts,
     or the changed table breaks a rule of :func:`check_constraints`, the output
-    is the input table and nothing counts as applied. The decision is taken
-    once, by one aggregate job over the tries and the changed table, before
-    the outputs are planned; the outputs then carry it as a literal. Returns
-    the change and a one-row ``(applied_rows, committed)`` report.
+    is the input table and nothing counts as applied. With ``check="written"``
+    only the rows the batch writes are checked, so violations already stored
+    do not block every batch. The decision is taken once, by one aggregate job
+    over the tries and the checked rows, before the outputs are planned; the
+    outputs then carry it as a literal. Returns the change and a one-row
+    ``(applied_rows, committed)`` report.
     """
     key = spec.key
     inserted = insert_rows(table, changes, spec)
     tries = _tries(table, changes, ("update", "delete"), spec)
     changed = _apply_tries(inserted.table, tries, spec)
     conflicts = tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
-    broken = check_constraints(changed, spec).select(F.lit(1).alias("_bad"))
+    if check == "written":
+        written_keys = (inserted.outcomes.select(key)
+                        .unionByName(tries.filter((F.col("outcome") == "applied")
+                                                  & (F.col("op") == "update"))
+                                     .select(F.col("_key").alias(key))))
+        checked = changed.join(written_keys, key, "left_semi")
+    else:
+        checked = changed
+    broken = check_constraints(checked, spec).select(F.lit(1).alias("_bad"))
     committed = conflicts.unionByName(broken).limit(1).count() == 0
     new_table = changed if committed else table.select(*spec.columns)
     outcomes = (inserted.outcomes.select("seq", "outcome", key)

@@ -344,3 +344,17 @@ def test_changesets_across_tables_are_all_or_nothing(spark):
     assert not committed
     assert by_key(result["schedules"].table, "schedule_id")[1]["status"] == "Planned"
     assert [r.outcome for r in result["schedules"].outcomes.collect()] == ["rolled_back"]
+
+
+def test_changeset_can_check_only_written_rows(spark):
+    # The stored row 2 already breaks a rule (null status); only written rows are checked.
+    sch = frame(spark, "schedules", [(1, 7, D, None, None, None, "Planned"), (2, 8, D, None, None, None, None)])
+    good = (1, "update", (1, 7, D, None, None, None, "Planned"), (1, 7, D, 1, None, None, "Confirmed"))
+    ch, report = tables.apply_changeset(sch, changes(spark, [good]), SCHEDULES)
+    assert report.first()["committed"] is False
+    ch, report = tables.apply_changeset(sch, changes(spark, [good]), SCHEDULES, check="written")
+    assert report.first()["committed"] is True
+    assert by_key(ch.table, "schedule_id")[1]["status"] == "Confirmed"
+    bad = (2, "insert", None, (None, 9, D, None, None, None, None))
+    ch, report = tables.apply_changeset(sch, changes(spark, [good, bad]), SCHEDULES, check="written")
+    assert report.first()["committed"] is False
