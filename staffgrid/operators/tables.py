@@ -131,12 +131,13 @@ def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec,
     return Change(new_table, outcomes), report
 
 
-def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame]
-                     ) -> tuple[dict[str, Change], bool]:
+def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame],
+                     check: str = "table") -> tuple[dict[str, Change], bool]:
     """Apply change records to several core tables, all of them or none.
 
-    Each table's batch is tried as in :func:`apply_changeset`; if any table has
-    a conflict or a broken rule, every table is returned unchanged.
+    Each table's batch is tried as in :func:`apply_changeset` (``check`` as
+    there); if any table has a conflict or a broken rule, every table is
+    returned unchanged.
     """
     tried = {}
     for name, chg in changes.items():
@@ -147,8 +148,15 @@ def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame]
         changed = _apply_tries(inserted.table, tries, spec)
         outcomes = (inserted.outcomes.select("seq", "outcome", F.col(spec.key).alias("row_id"))
                     .unionByName(tries.select("seq", "outcome", F.col("_key").alias("row_id"))))
+        checked = changed
+        if check == "written":
+            written = (inserted.outcomes.select(spec.key)
+                       .unionByName(tries.filter((F.col("outcome") == "applied")
+                                                 & (F.col("op") == "update"))
+                                    .select(F.col("_key").alias(spec.key))))
+            checked = changed.join(written, spec.key, "left_semi")
         bad = (tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
-               .unionByName(check_constraints(changed, spec).select(F.lit(1).alias("_bad"))))
+               .unionByName(check_constraints(checked, spec).select(F.lit(1).alias("_bad"))))
         tried[name] = (changed, outcomes, bad)
     all_bad = reduce(DataFrame.unionByName, [b for _, _, b in tried.values()])
     committed = all_bad.limit(1).count() == 0
