@@ -44,3 +44,27 @@ def test_headcount_uses_a_mergeable_sketch(spark):
 def test_login_resolution_never_reads_credentials(spark):
     text = plan_text(staff.resolve_accounts(spark, data_dir("sf0.001")))
     assert "password_hash" not in text
+
+
+READ_ONLY_JOBS = [
+    "effective_plan", "superseded_schedules", "shifts_in_use", "day_sheet", "today_view",
+    "planned_without_attendance", "unplanned_attendance", "recent_attendance",
+    "daily_attendance", "open_check_ins", "duplicate_attendance_days", "approx_daily_headcount",
+    "employee_directory", "employee_count", "department_list", "department_headcount",
+    "resolve_accounts", "login_usage", "duplicate_logins", "shift_catalog", "pending_leaves",
+    "pending_leave_count", "pending_leaves_by_department", "leave_history", "merge_snapshot",
+    "diff_snapshots", "find_by_key", "check_constraints", "orphan_references",
+    "audit_credentials", "credential_scheme_summary", "weak_admin_credentials",
+    "verify_credentials",
+]
+
+
+def test_no_windows_and_python_only_for_hashing(spark):
+    from staffgrid.plans import attendance as a, credentials as c, leaves as lv
+    from staffgrid.plans import schedules as sc, shifts as sh, staff as st, tables as tb
+    modules = [a, c, lv, sc, sh, st, tb]
+    for name in READ_ONLY_JOBS:
+        job = next(getattr(m, name) for m in modules if hasattr(m, name))
+        text = plan_text(job(spark, data_dir("sf0.001")))
+        assert "Window" not in text, name
+        assert ("EvalPython" in text) == (name == "verify_credentials"), name
