@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from staffgrid.operators import daysheet, schedules, shifts as shift_ops
 from staffgrid.plans.common import tables
 
-# The stored attendance snapshot covers March 2024; planned days in that span
-# without a record are the ones to chase.
+# Default parameters of the date-bound reports: the period a stored attendance
+# snapshot covers (planned days in it without a record are the ones to chase),
+# and the day shown by the today panel. Callers pass their own.
 ATTENDANCE_PERIOD = ("2024-03-01", "2024-03-31")
 TODAY = "2024-03-15"
 
