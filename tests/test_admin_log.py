@@ -41,3 +41,27 @@ def test_replay_orders_interacting_actions(spark):
     assert 3 not in staff and staff[7]["password_hash"] == "by-login" and staff[7]["role"] == "Admin"
     assert {k: v["status"] for k, v in by_key(r.leaves, "leave_id").items()} == {1: "Pending", 2: "Rejected"}
     assert sorted((k, v["name"]) for k, v in by_key(r.shifts, "shift_id").items()) == [(11, "L"), (12, "New")]
+
+
+def test_replay_agrees_with_single_kind_jobs_on_tables(spark):
+    from pyspark.sql import functions as F
+    from staffgrid.operators import leaves as lv_ops, shifts as sh_ops, staff as st_ops
+    from staffgrid.sources.tables import load
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+    emp, lv, sh, log = (load(spark, d, n) for n in ("employees", "leaves", "shifts", "admin_actions"))
+    replay = {r.seq: r.outcome for r in process_admin_actions(emp, lv, sh, log).outcomes.collect()}
+    single = {}
+    for change in (st_ops.delete_employees(emp, log), st_ops.set_roles(emp, log),
+                   st_ops.reset_credentials(emp, log), st_ops.reset_credentials_by_login(emp, log),
+                   lv_ops.decide_leaves(lv, emp, log), sh_ops.add_shifts(sh, log),
+                   sh_ops.update_shifts(sh, log), sh_ops.delete_shifts(sh, log)):
+        single.update({r.seq: r.outcome for r in change.outcomes.collect()})
+    # Only actions after a deletion of their target may differ, and only to not_found / not_pending.
+    deleted_first = {r.seq for r in log.filter(F.col("action").isin("delete_employee", "delete_shift"))
+                     .collect()}
+    assert set(replay) == {r.seq for r in log.collect()}
+    for seq, outcome in replay.items():
+        if seq in single and outcome != single[seq]:
+            assert outcome in ("not_found", "not_pending") and single[seq] in ("applied", "superseded")
+            assert any(s < seq for s in deleted_first)
