@@ -221,30 +221,33 @@ def place_of(runs: pd.DataFrame):
 def numbered_by_length(pieces: DataFrame) -> DataFrame:
     """Add ``number``: each piece's place, from 0, among those of its length."""
     groups = max(1, pieces.count() // GROUP_ROWS)
-    dealt = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "copy", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("salt", F.pmod(F.xxhash64("copy", "piece"), F.lit(groups)))
     earlier = Window.partitionBy("size").orderBy("salt_of").rowsBetween(Window.unboundedPreceding, -1)
     before = dealt.groupBy(F.col("length").alias("size"), F.col("salt").alias("salt_of")).count().select(
         "size", "salt_of", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    inner = Window.partitionBy("length", "salt").orderBy("doc_id", "copy", "piece")
+    inner = Window.partitionBy("length", "salt").orderBy("copy", "piece")
     return (dealt.withColumn("within", F.row_number().over(inner) - 1)
             .join(before, (F.col("length") == F.col("size")) & (F.col("salt") == F.col("salt_of")))
             .withColumn("number", F.col("before") + F.col("within")))
 
 
 def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids, sequence_id, offset.
+    """One row per piece: doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
-    numbers. ``offset`` is its place in its sequence, without gaps.
+    numbers, ``ids_crc32`` their checksum. ``offset`` is its place in its sequence, without gaps.
     ``vocabulary_path`` names a file of the driver; tasks get its content.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = f.read()
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), "text")
-    pieces = stored(texts.mapInArrow(cut(vocabulary, capacity), PIECES), "token_pieces")
+    pieces = stored(texts.mapInArrow(cut(vocabulary, capacity), PIECES).withColumn("ids_crc32", F.crc32("ids")), "token_pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():   # at most one row for each length
         counts[length] = n
     look_up = place_of(places(plan_sequences(counts)))
-    return (numbered_by_length(pieces).withColumn("place", look_up("length", "number"))
-            .select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset"))
+    # Pieces are numbered without their ids, which then travel once at most.
+    placed = numbered_by_length(pieces.select("copy", "piece", "length")).select(
+        F.col("copy").alias("of"), F.col("piece").alias("part"), look_up("length", "number").alias("place"))
+    return (pieces.join(placed, (F.col("copy") == F.col("of")) & (F.col("piece") == F.col("part")))
+            .select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "place.sequence_id", "place.offset"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm import decontamination, language_model, licences, packing, repetition, simhash, urls
+from staffgrid.llm import decontamination, language_model, licences, packing, repetition, simhash, substring_dedup, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's token pieces go in training sequences of 2,048."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     packed = packing.pack(table(spark, tables_dir, "documents"), vocabulary)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.drop("ids")
 
 
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +66,11 @@ def licence_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(at).alias("first_word"),
                         F.array_max(at).alias("last_word"), labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"),
                         F.coalesce(F.array_max(F.transform("found", lambda x: x["score"])), F.lit(0.0)).alias("score"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and what is left of it."""
+    found = substring_dedup.repeated_substrings(table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
