@@ -99,7 +99,8 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         whole[max(0, end - LENGTH + 1): end] = False
     first = np.flatnonzero(whole[:-1] & np.r_[True, ~whole[:-2] | (trigger[1:] != trigger[:-1])])
     stop = np.flatnonzero(whole[:-1] & (~whole[1:] | np.r_[trigger[1:] != trigger[:-1], True])) + 1
-    return first, stop - first, hashes[trigger[first]]
+    # Triggers are small numbers by choice; mixed, they spread over all key ranges.
+    return first, stop - first, hashes[trigger[first]] * np.uint64(MULTIPLIER)
 
 
 class Block:
