@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm import decontamination, language_model, licences, packing, repetition, simhash, substring_dedup, urls
+from staffgrid.llm import chat, decontamination, language_model, licences, packing, quality, repetition, simhash, substring_dedup, urls
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def chat_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation's turns with the role found from its text, in canonical form."""
+    turns = table(spark, tables_dir, "conversations")
+    return chat.format_chats(turns.select("conv_id", "turn", "text"), turns)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of low quality or toxic, by its text and its source."""
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.coalesce(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)), F.lit(False)).alias("bad"))
+    return quality.classify(table(spark, tables_dir, "documents"), labels)
