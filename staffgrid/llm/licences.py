@@ -65,8 +65,9 @@ def rare_word_index(texts: DataFrame, notices: list[dict]) -> list[tuple]:
     frequency = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}   # at most the vocabulary
     postings = []
     for t in notices:
-        rarest = sorted(set(t["words"]), key=lambda w: (frequency.get(w, 0), w))[: 1 if t["name"] else INDEXED]
-        needed = 1 if t["name"] else min(AGREEING, len(rarest))
+        # A word that no document has can't be looked up.
+        rarest = sorted(set(t["words"]) & set(frequency), key=lambda w: (frequency[w], w))[: 1 if t["name"] else INDEXED]
+        needed = 1 if t["name"] else AGREEING
         postings += [(w, i, t["template"], needed) for i, w in enumerate(t["words"]) if w in rarest]
     return postings
 
@@ -86,7 +87,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         [(t["template"], t["label"], t["name"], t["words"], t["key"], t["key_at"]) for t in notices],
         "template int, label string, name boolean, form array<string>, key array<string>, key_at int")
     # A document without an indexed word passes as one row.
-    looked_up = texts.withColumn("at", F.explode_outer(F.when(F.arrays_overlap("words", F.lit(indexed)), places(F.col("words")))))
+    looked_up = texts.withColumn("at", F.explode_outer(F.when(F.arrays_overlap("words", F.array(*map(F.lit, indexed)).cast("array<string>")), places(F.col("words")))))
     matched = (looked_up.withColumn("own", F.get("words", "at"))
                .join(F.broadcast(index), F.col("own") == F.col("word"), "left")
                .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
