@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgrid.skew import join_per_key
+
 
 @dataclass
 class Change:
@@ -51,7 +53,7 @@ def settle_latest(requests: DataFrame, target: str, verdict: str = "verdict",
     """
     winners = (requests.filter(F.col(verdict) == "valid")
                .groupBy(target).agg(F.max(seq).alias("_win_seq")))
-    joined = requests.join(winners, on=target, how="left")
+    joined = join_per_key(requests, winners, [target])
     outcome = (F.when(F.col(verdict) != "valid", F.col(verdict))
                .when(F.col(seq) == F.col("_win_seq"), "applied")
                .otherwise("superseded"))

@@ -29,6 +29,7 @@ from staffgrid.operators import shifts as shift_ops
 from staffgrid.operators import staff as staff_ops
 from staffgrid.functions.text import login_key
 from staffgrid.schema import EMPLOYEES
+from staffgrid.workspace import checkpointed
 
 OUTCOME = ["seq", "action", "outcome", "target_id"]
 
@@ -48,7 +49,7 @@ def _tag(outcomes: DataFrame, target: str) -> DataFrame:
 def process_admin_actions(employees: DataFrame, leaves: DataFrame, shifts: DataFrame,
                           admin_actions: DataFrame) -> Replay:
     """Replay the admin log: new employees, leaves and shifts, and one outcome per action."""
-    log = admin_actions.checkpoint(eager=True)
+    log = checkpointed(admin_actions)
     deleted = staff_ops.delete_employees(employees, log)
     roles = staff_ops.set_roles(employees, log)
     by_id = staff_ops.reset_credentials(employees, log)

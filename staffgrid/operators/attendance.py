@@ -185,7 +185,7 @@ def validate_punches(punches: DataFrame, employees: DataFrame) -> DataFrame:
     Rules in order: null_employee, null_ts, bad_kind (kind not exactly 'in' or
     'out'), unknown_employee (no such account, deleted ones included).
     """
-    known = employees.select(F.col("employee_id").alias("_known")).distinct()
+    known = employees.select(F.col("employee_id").alias("_known"))
     checked = punches.join(known, punches["employee_id"] == known["_known"], "left")
     reason = (F.when(F.col("employee_id").isNull(), "null_employee")
               .when(F.col("ts").isNull(), "null_ts")

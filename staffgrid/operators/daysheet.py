@@ -81,10 +81,10 @@ def planned_without_attendance(sheet: DataFrame, first_day: _dt.date | str,
             .select(*DAY, "plan_start", "plan_end", "plan_status"))
 
 
-def unplanned_attendance(sheet: DataFrame) -> DataFrame:
+def unplanned_attendance(attendance: DataFrame, schedules: DataFrame) -> DataFrame:
     """Attendance records on employee-days that have no schedule row."""
-    return (sheet.filter(F.col("has_attendance") & ~F.col("has_plan"))
-            .select(*DAY, "check_in", "check_out", "attendance_status"))
+    return (daily_attendance(attendance).join(schedules.select(*DAY), DAY, "left_anti")
+            .select(*DAY, "check_in", "check_out", F.col("status").alias("attendance_status")))
 
 
 def recent_attendance(employees: DataFrame, attendance: DataFrame, day: _dt.date | str,

@@ -15,6 +15,7 @@ from staffgrid.change import Change, next_ids, settle_latest
 from staffgrid.functions.credentials import DEFAULT_ITERATIONS, pbkdf2_encode, spread
 from staffgrid.functions.text import cut, form_login_key, is_admin_role, is_blank, login_key, utrim
 from staffgrid.schema import EMPLOYEES
+from staffgrid.skew import join_per_key
 
 EMPLOYEE_COLUMNS = EMPLOYEES.columns
 ROLES = ("Admin", "Manager", "Employee")
@@ -69,7 +70,7 @@ def account_winners(employees: DataFrame, with_credential: bool = False) -> Data
 def resolve_accounts(attempts: DataFrame, employees: DataFrame) -> DataFrame:
     """The account each sign-in attempt would open, or nulls when none."""
     keyed = attempts.select("seq", form_login_key("login").alias("login_key"))
-    found = keyed.join(account_winners(employees), "login_key", "left")
+    found = join_per_key(keyed, account_winners(employees), ["login_key"])
     return found.select(
         "seq", "employee_id", "full_name", "role",
         F.when(F.col("employee_id").isNotNull(), is_admin_role("role")).alias("is_admin"))
@@ -80,18 +81,21 @@ def login_usage(registrations: DataFrame, employees: DataFrame) -> DataFrame:
     held = (employees.groupBy(login_key("login").alias("login_key"))
             .agg(F.count(F.lit(1)).alias("n_accounts")))
     keyed = registrations.select("seq", form_login_key("login").alias("login_key"))
-    return (keyed.join(held, "login_key", "left")
+    return (join_per_key(keyed, held, ["login_key"])
             .select("seq", F.coalesce("n_accounts", F.lit(0)).cast("bigint").alias("n_accounts"))
             .withColumn("taken", F.col("n_accounts") > 0))
 
 
 def duplicate_logins(employees: DataFrame) -> DataFrame:
     """Login keys held by several accounts, their ids and the sign-in winner."""
-    return (employees.groupBy(login_key("login").alias("login_key"))
+    keyed = employees.select(login_key("login").alias("login_key"), "employee_id")
+    shared = keyed.groupBy("login_key").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
+    # Ids are listed for shared keys only; a null key is one as well.
+    return (keyed.join(shared.select(F.col("login_key").alias("_key")), F.col("login_key").eqNullSafe(F.col("_key")), "left_semi")
+            .groupBy("login_key")
             .agg(F.count(F.lit(1)).alias("n_accounts"),
                  F.sort_array(F.collect_list("employee_id")).alias("employee_ids"),
                  F.max("employee_id").alias("winner_id"))
-            .filter(F.col("n_accounts") >= 2)
             .select("login_key", F.col("n_accounts").cast("bigint"), "employee_ids", "winner_id"))
 
 

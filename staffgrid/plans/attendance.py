@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffgrid.operators import attendance as ops
 from staffgrid.plans.common import publish, tables
 from staffgrid.sources.sinks import write_table
-from staffgrid.workspace import new_location
+from staffgrid.workspace import checkpointed, new_location
 
 
 def daily_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def punch_days(punches: DataFrame, kinds: tuple[str, ...] = ops.PUNCH_KINDS) ->
     The new table and the outcomes both read it, so the punch log, the
     largest table, is scanned and shuffled once.
     """
-    return ops.punch_days(ops.usable_punches(punches, kinds)).checkpoint(eager=True)
+    return checkpointed(ops.punch_days(ops.usable_punches(punches, kinds)))
 
 
 def check_in(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ def planned_without_attendance(spark: SparkSession, tables_dir: str,
 
 def unplanned_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance records on employee-days that have no schedule row."""
-    sch, sh, att = tables(spark, tables_dir, "schedules", "shifts", "attendance")
-    return daysheet.unplanned_attendance(daysheet.day_sheet(sch, sh, att))
+    sch, att = tables(spark, tables_dir, "schedules", "attendance")
+    return daysheet.unplanned_attendance(att, sch)
 
 
 def recent_attendance(spark: SparkSession, tables_dir: str, day: str = TODAY,

@@ -8,7 +8,6 @@ reads prune to the dates they need.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staffgrid.change import Change
 
 
-def _path_of(uri: str) -> str:
-    parsed = urlparse(uri)
-    return (parsed.path if parsed.scheme in ("", "file") else uri).rstrip("/")
-
-
-def _refuse_input_overlap(df: DataFrame, target: str) -> None:
-    t = _path_of(target)
-    for f in df.inputFiles():
-        p = _path_of(f)
-        if p == t or p.startswith(t + "/"):
-            raise ValueError(f"refusing to write {target}: the input reads {f}")
-
-
 def write_parquet(df: DataFrame, target: str, partition_by: str | None = None) -> None:
-    """Write ``df`` to a new folder; fails if ``target`` exists or is being read."""
-    _refuse_input_overlap(df, target)
+    """Write ``df`` to a new folder; fails if ``target`` exists, as any input does."""
     writer_df = df
     if partition_by:
         # Rebalance on the date: each task writes one or a few date folders;

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,10 +26,16 @@ def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
 def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Fail when the file lacks a declared column or stores it with another type.
 
-    Only the Parquet footers are read. Spark would otherwise widen some types
+    Only the Parquet footers are read, those of every file. Spark would otherwise widen some types
     silently (INT read as BIGINT); a table with the wrong type is an error.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    try:
+        files = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise SchemaMismatch(f"{path}: its files differ in the type of a column") from e
+    stored = {f.name: f.dataType for f in files.fields}
     bad = [f"{f.name}: stored {stored.get(f.name)}, declared {f.dataType}"
            for f in schema.fields
            if f.name not in stored or not _same_type(stored[f.name], f.dataType)]

@@ -39,22 +39,15 @@ def base_days(attendance: DataFrame) -> DataFrame:
                     F.lit(True).alias("_stored")))
 
 
-# Above this many distinct dates in one micro-batch the base is scanned whole.
-MAX_PRUNED_DATES = 1000
-
-
 def fold_updates(updates: DataFrame, base: DataFrame) -> DataFrame:
     """Apply the per-day rule to the employee-days a micro-batch changed.
 
     The changed days must all be kept, so the join is an outer join that
-    cannot broadcast them; instead the base is cut to the batch's dates first.
-    A micro-batch spans few calendar dates, so that list is tiny, and the
-    filter prunes the base's work_date folders before the scan.
+    cannot broadcast them; instead the base is cut to the period that the
+    batch spans, which prunes its work_date folders before the scan.
     """
-    dates = [r[0] for r in updates.select("work_date").distinct()
-             .limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(dates) <= MAX_PRUNED_DATES:
-        base = base.filter(F.col("work_date").isin(dates))
+    first, last = updates.agg(F.min("work_date"), F.max("work_date")).first()
+    base = base.filter(F.col("work_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     joined = updates.join(base, DAY, "left")
     stored = F.col("_stored").isNotNull()
     cols = fold_day(stored, F.col("first_in"), F.col("last_out"),

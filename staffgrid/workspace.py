@@ -8,23 +8,17 @@ survives the loss of any executor.
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage. A local-mode session
-    without it (a laptop, a test) gets a new temporary folder as its
-    checkpoint folder, so that every later call uses the same one.
+    It must name storage that the driver and all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staffgrid-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
@@ -34,3 +28,9 @@ def new_location(spark: SparkSession, name: str) -> str:
     """A folder path that no earlier run has used."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/staffgrid/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()``, after making sure that there is a shared folder for it."""
+    work_root(df.sparkSession)
+    return df.checkpoint()

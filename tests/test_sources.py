@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from staffgrid.sources.sinks import write_table
@@ -46,8 +47,16 @@ def test_write_round_trip_partitioned_by_date(spark, scratch):
 def test_write_refuses_its_own_input(spark, scratch):
     df = frame(spark, "departments", [(1, "A")])
     df.write.parquet(f"{scratch}/dep")
-    with pytest.raises(ValueError):
+    with pytest.raises(AnalysisException):
         write_table(spark.read.parquet(f"{scratch}/dep"), f"{scratch}/dep", None)
+    assert spark.read.parquet(f"{scratch}/dep").count() == 1
+
+
+def test_files_of_different_types_fail_the_scan(spark, scratch):
+    for kind in ("bigint", "int"):
+        spark.sql(f"SELECT CAST(1 AS {kind}) department_id, 'A' name").write.mode("append").parquet(f"{scratch}/dep")
+    with pytest.raises(SchemaMismatch):
+        scan_table(spark, f"{scratch}/dep", "departments")
 
 
 def test_duration_text(spark):
