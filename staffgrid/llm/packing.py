@@ -19,7 +19,6 @@ repeat an id are packed as documents of their own.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -38,16 +37,53 @@ CAPACITY = 2048
 REMEMBERED = 400_000
 #: Pieces numbered in one group.
 GROUP_ROWS = 5_000
-#: A single space between visible characters always begins a new token.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+#: Bytes of texts tokenised together.
+CHUNK = 4_000_000
+SPACE, NEWLINE, APOSTROPHE = b" \n'"
 PIECES = "doc_id long, copy long, piece int, start long, length long, ids binary"
 
 
+def byte_kinds() -> np.ndarray:
+    """What each byte says of its character: 1 letter, 2 digit, 3 sign, 4 visible; 0 unknown or white space.
+
+    Only characters led by C2, E1, E2 or E3 can be white space beyond ASCII.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[0x21:0x7F] = [1 if chr(c).isalpha() else 2 if chr(c).isdigit() else 3 for c in range(0x21, 0x7F)]
+    kinds[0xC3:0xF5] = 4
+    kinds[0xE1:0xE4] = 0
+    return kinds
+
+
+KINDS = byte_kinds()
+
+
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """Marks bytes of UTF-8 ``text`` where a token begins whatever stands around.
+
+    That is so at a single space or line break between visible characters, after
+    such a line break, and where letters, digits and signs meet. An apostrophe
+    may belong to the letters after it.
+    """
+    kinds = KINDS[text]
+    inner = (text & 0xC0) == 0x80
+    for _ in range(3):                                          # a character has up to three more bytes
+        kinds[1:] = np.where(inner[1:], kinds[:-1], kinds[1:])
+    visible, starts = kinds > 0, np.zeros(len(text), bool)
+    between = visible[:-2] & visible[2:]
+    broken = between & (text[1:-1] == NEWLINE)
+    starts[1:-1] = broken | between & (text[1:-1] == SPACE)
+    starts[2:] |= broken
+    known = visible & (kinds < 4)
+    starts[1:] |= known[:-1] & known[1:] & (kinds[:-1] != kinds[1:]) & (text[:-1] != APOSTROPHE)
+    return starts
+
+
 class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
-    The vocabulary splits text before it merges, and never across a single
-    space between visible characters; so words can be encoded apart.
+    The vocabulary splits text before it merges, so what lies between two sure
+    starts of tokens can be encoded apart.
     """
 
     def __init__(self, vocabulary: str):
@@ -57,17 +93,26 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [WORD_START.split(t) for t in texts]
-        for words in split:
-            words[1:] = [" " + w for w in words[1:]]
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
+        joined = b"".join(texts)
+        if not joined:
+            return [b""] * len(texts)
+        ends = np.cumsum([0, *map(len, texts)])
+        starts = word_starts(np.frombuffer(joined, np.uint8))
+        starts[ends[ends < len(joined)]] = True
+        bounds = np.append(np.flatnonzero(starts), len(joined))
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined)).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for words in split for w in words}.difference(self.known))
+        new = [w for w in distinct if w not in self.known]
         self.known.update((w, np.array(e.ids, "<u4").tobytes())
                           for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, ends)].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(at, at[1:])]
 
 
 def cut(vocabulary, capacity: int):
@@ -77,11 +122,11 @@ def cut(vocabulary, capacity: int):
         encoder = WordEncoder(vocabulary)
         for batch in batches:
             ids, copies = batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist()
-            texts = [t or "" for t in batch.column("text").to_pylist()]
+            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             first = 0
             while first < len(texts):
                 last, size = first + 1, len(texts[first])
-                while last < len(texts) and size < 1_000_000:
+                while last < len(texts) and size < CHUNK:
                     size += len(texts[last])
                     last += 1
                 rows = []

@@ -171,6 +171,20 @@ def test_packed_pieces_fill_sequences_and_restore_the_ids(docs, rows, empty):
     assert packing.pack(empty, VOCABULARY).count() == 0
 
 
+def test_words_encoded_apart_give_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    tokenizer.encode_special_tokens = True
+    parts = ["a", "s", "ll", "'", "'s", " ", "  ", "\n", "\r\n", "\t", "1", "é", "×", "日", "\xa0", "\u3000", "\x85", "\x1c",
+             ".", "—", "😀", "ж", "<|endoftext|>", "\u0301", "\u200b", "²"]
+    pick = random.Random(3)
+    texts = ["", *("".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(50_000)), ""]
+    with open(VOCABULARY, encoding="utf-8") as f:
+        got = packing.WordEncoder(f.read()).encode([t.encode() for t in texts])
+    whole = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in whole]
+
+
 def test_packing_plan_is_close_to_the_fewest_sequences():
     counts = np.zeros(513, np.int64)
     np.add.at(counts, np.random.default_rng(1).integers(1, 513, 5000), 1)
