@@ -10,8 +10,9 @@ to the declared types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffgrid.schema import CORE_TABLES
 from staffgrid.sources.xml import pascal
@@ -26,6 +27,24 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
     return (int(lo), int(hi)) if lo is not None else (0, 0)
 
 
+def typed_columns(raw: DataFrame, name: str) -> DataFrame:
+    """Database rows with the names and types of core table ``name``.
+
+    Databases return a time of day as a timestamp; its clock time in the
+    session's zone, in which it was read, becomes seconds since midnight.
+    """
+    found = {f.name.lower(): f for f in raw.schema.fields}
+
+    def typed(target: T.StructField) -> Column:
+        source = found[pascal(target.name).lower()]
+        value = F.col(source.name)
+        if isinstance(source.dataType, (T.TimestampType, T.TimestampNTZType)) and isinstance(target.dataType, T.IntegerType):
+            value = F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value)
+        return value.cast(target.dataType).alias(target.name)
+
+    return raw.select(*map(typed, CORE_TABLES[name].schema.fields))
+
+
 def read_jdbc(spark: SparkSession, url: str, name: str, num_slices: int = 8,
               db_table: str | None = None, bounds: tuple[int, int] | None = None,
               properties: dict[str, str] | None = None) -> DataFrame:
@@ -36,9 +55,7 @@ def read_jdbc(spark: SparkSession, url: str, name: str, num_slices: int = 8,
     lo, hi = bounds or key_bounds(spark, url, table, key, properties)
     raw = spark.read.jdbc(url, table, column=key, lowerBound=lo, upperBound=hi + 1,
                           numPartitions=max(1, num_slices), properties=properties or {})
-    by_lower = {c.lower(): c for c in raw.columns}
-    return raw.select(*[F.col(by_lower[pascal(f.name).lower()]).cast(f.dataType).alias(f.name)
-                        for f in spec.schema.fields])
+    return typed_columns(raw, name)
 
 
 def write_jdbc(df: DataFrame, url: str, name: str, db_table: str | None = None,

@@ -7,7 +7,7 @@ reads prune to the dates they need.
 
 from __future__ import annotations
 
-import uuid
+import itertools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,20 +67,23 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 
 def freeze(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` unless a completed copy is already there; read it back.
+    """The first complete copy of a table under ``path``, written from ``df`` if there is none.
 
     Used for inputs that every micro-batch of a stream reads: they are derived
-    once, and a restarted stream finds and reuses the same copy. Nothing is
-    ever deleted: if an earlier attempt left ``path`` incomplete, this run
-    writes a fresh sibling folder instead.
+    once, and each later start reads the same copy. Copies are numbered
+    folders. Nothing is ever deleted: where a start was killed while it wrote,
+    the next one passes over the incomplete folder and writes the next number.
     """
     spark = df.sparkSession
-    if not is_written(spark, path):
-        writer = df.write.mode("errorifexists")
-        writer = writer.partitionBy(partition_by) if partition_by else writer
-        try:
-            writer.parquet(path)
-        except AnalysisException:
-            path = f"{path}-{uuid.uuid4().hex[:8]}"
-            writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    writer = df.write.mode("errorifexists")
+    writer = writer.partitionBy(partition_by) if partition_by else writer
+    for number in itertools.count():
+        copy = f"{path}/{number}"
+        if not is_written(spark, copy):
+            try:
+                writer.parquet(copy)
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                continue
+        return spark.read.schema(df.schema).parquet(copy).select(*df.columns)

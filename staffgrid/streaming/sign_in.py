@@ -3,9 +3,9 @@
 Each micro-batch runs the batch verification unchanged (login resolution,
 native checks, PBKDF2 only for hashed credentials), so the stream's result
 equals the batch result over all attempts. Output is written per batch id.
-The accounts each login key opens are derived once per run and written beside
-the checkpoint, instead of being re-derived from the employees table in every
-micro-batch.
+The account id that each login key opens is derived once and written beside the
+checkpoint. Credentials are never copied there: a micro-batch reads those of the
+accounts it needs from the employees snapshot.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from staffgrid.functions.text import form_login_key
 from staffgrid.operators.credentials import verify_credentials
 from staffgrid.operators.staff import account_winners
 from staffgrid.schema import LOGIN_ATTEMPTS
@@ -21,6 +22,13 @@ from staffgrid.sources.sinks import freeze
 from staffgrid.streaming.common import batch_writer, latest_per_key, read_batches
 
 
+def verify_batch(attempts: DataFrame, employees: DataFrame, opened: DataFrame) -> DataFrame:
+    """Verify attempts, reading only the accounts that ``opened`` (login_key, employee_id) gives for them."""
+    keys = attempts.select(form_login_key("login").alias("login_key"))
+    needed = opened.join(keys, "login_key", "left_semi").select("employee_id")
+    return verify_credentials(attempts, employees.join(needed, "employee_id", "left_semi"))
+
+
 def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataFrame,
                          sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
@@ -29,11 +37,10 @@ def start_sign_in_stream(spark: SparkSession, attempt_dir: str, employees: DataF
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     attempts = reader.parquet(attempt_dir)
-    accounts = freeze(account_winners(employees, with_credential=True),
-                      f"{checkpoint_dir}/accounts")
+    opened = freeze(account_winners(employees).select("login_key", "employee_id"), f"{checkpoint_dir}/accounts")
     writer = (attempts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(batch_writer(sink_dir, lambda b: verify_credentials(b, None, accounts))))
+              .foreachBatch(batch_writer(sink_dir, lambda b: verify_batch(b, employees, opened))))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from staffgrid.sources.jdbc import typed_columns
 from staffgrid.sources.sinks import write_table
 from staffgrid.sources.tables import SchemaMismatch, load, scan_table
 from staffgrid.sources.xml import duration_seconds, read_xml_export
@@ -78,3 +79,17 @@ def test_xml_export_round_trip(spark, scratch):
         f.write(xml)
     got = sorted(tuple(r) for r in read_xml_export(spark, f"{scratch}/export.xml", "shifts").collect())
     assert got == [(1, "Late  ", 50400, 79259, -5), (2, "Night", 79200, 0, 45)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_database_times_become_seconds_since_midnight(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        raw = spark.sql("SELECT 1 AS ShiftId, 'Day' AS Name, TIMESTAMP '1970-01-01 09:05:07' AS StartTime, "
+                        "TIMESTAMP_NTZ '1970-01-01 22:00:59' AS EndTime, 30 AS BreakMinutes")
+        got = typed_columns(raw, "shifts")
+        assert got.schema.names == ["shift_id", "name", "start_time", "end_time", "break_minutes"]
+        assert tuple(got.first()) == (1, "Day", 32707, 79259, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -90,3 +90,28 @@ def test_readers_before_the_first_batch(spark, scratch):
     assert read_attendance_stream(spark, f"{scratch}/none").count() == 0
     assert read_sign_in_stream(spark, f"{scratch}/none").count() == 0
     assert read_leave_stream(spark, f"{scratch}/none").count() == 0
+
+
+def test_sign_in_resumes_and_copies_no_credential(spark, scratch):
+    """Logins and passwords are made up for the test."""
+    from staffgrid.operators.credentials import verify_credentials
+    from staffgrid.streaming.sign_in import read_sign_in_stream, start_sign_in_stream
+    employees = frame(spark, "employees", [(1, "root", "pw-one", "Root", "Admin", None), (3, "x", "pw-old", "Ex", "Employee", None),
+                                           (7, "X ", "pw-new", "Ex Two", "Manager", None), (7, "y", "pw-new", "Ex Two", "Manager", None)])
+    attempts = [(1, "root", "pw-one"), (2, "x", "pw-old"), (3, "X", "pw-new"), (4, "nobody", "a"), (5, None, "a"), (6, "root", "b"), (7, "y", "pw-new")]
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/sink", f"{scratch}/ckpt"
+    for i, rows in enumerate((attempts[:3], attempts[3:])):
+        frame(spark, "login_attempts", rows).write.parquet(f"{src}/b{i}")
+        start_sign_in_stream(spark, f"{src}/*/*.parquet", employees, sink, ckpt).awaitTermination()
+    got = sorted(map(tuple, read_sign_in_stream(spark, sink).collect()))
+    assert [g[2] for g in got] == ["ok", "mismatch", "ok", "not_found", "missing_field", "mismatch", "ok"]
+    assert got == sorted(map(tuple, verify_credentials(frame(spark, "login_attempts", attempts), employees).collect()))
+    assert spark.read.parquet(f"{ckpt}/accounts/0").columns == ["login_key", "employee_id"]
+
+
+def test_frozen_table_stays_after_an_interrupted_first_start(spark, scratch):
+    from staffgrid.sources.sinks import freeze
+    # A start that was killed while it wrote leaves files without the marker of a complete write.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/base/0")
+    assert freeze(spark.range(5), f"{scratch}/base").count() == 5
+    assert freeze(spark.range(9), f"{scratch}/base").count() == 5
