@@ -38,7 +38,7 @@ REMEMBERED = 400_000
 #: Pieces numbered in one group.
 GROUP_ROWS = 5_000
 #: Bytes of texts tokenised together.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 SPACE, NEWLINE, APOSTROPHE = b" \n'"
 PIECES = "doc_id long, copy long, piece int, start long, length long, ids binary"
 
