@@ -65,7 +65,8 @@ def rare_word_index(texts: DataFrame, notices: list[dict]) -> list[tuple]:
     frequency = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}   # at most the vocabulary
     postings = []
     for t in notices:
-        # A word that no document has can't be looked up.
+        if not frequency.keys() >= set(t["key"]):
+            continue                                    # no document can have the key phrase
         rarest = sorted(set(t["words"]) & set(frequency), key=lambda w: (frequency[w], w))[: 1 if t["name"] else INDEXED]
         needed = 1 if t["name"] else AGREEING
         postings += [(w, i, t["template"], needed) for i, w in enumerate(t["words"]) if w in rarest]
@@ -96,8 +97,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     in_place = F.aggregate(F.sequence(F.lit(0), F.size(form) - 1), F.lit(0), lambda n, i: n + F.when(
         (begin + i >= 0) & F.get(F.col("words"), begin + i).eqNullSafe(F.get(form, i)), 1).otherwise(0))
     key_there = F.when(begin + F.col("key_at") >= 0, F.slice("words", begin + F.col("key_at") + 1, F.size("key")) == F.col("key"))
-    # Both groupings below use the one shuffle by row.
+    # Only beginnings with the key phrase in place are scored. Both groupings below use the one shuffle by row.
     proposals = (matched.join(F.broadcast(forms), "template", "left")
+                 .where(F.coalesce(key_there, F.lit(False)) | (F.coalesce("at", F.lit(0)) == 0))
                  .select("row", "doc_id", F.size("words").cast("long").alias("n_words"), "template", "begin", "label", "name", "needed",
                          (in_place / F.size(form)).alias("score"), F.coalesce(key_there, F.lit(False)).alias("sure"))
                  .repartition("row"))
