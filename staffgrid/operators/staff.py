@@ -33,9 +33,9 @@ def employee_directory(employees: DataFrame, departments: DataFrame) -> DataFram
             .orderBy("employee_id"))
 
 
-def employee_count(directory: DataFrame) -> DataFrame:
-    """Number of rows of the employee directory."""
-    return directory.agg(F.count(F.lit(1)).alias("n"))
+def employee_count(employees: DataFrame) -> DataFrame:
+    """Number of rows of the employee directory, which has one for each employee."""
+    return employees.agg(F.count(F.lit(1)).alias("n"))
 
 
 def department_list(departments: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ def employee_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def employee_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of rows of the employee directory."""
-    emp, dep = tables(spark, tables_dir, "employees", "departments")
-    return staff.employee_count(staff.employee_directory(emp, dep))
+    return staff.employee_count(*tables(spark, tables_dir, "employees"))
 
 
 def department_list(spark: SparkSession, tables_dir: str) -> DataFrame:
