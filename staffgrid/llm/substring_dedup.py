@@ -10,15 +10,16 @@ they are parsed first:
    in phrases with equal triggers.
 2. Phrases whose trigger occurs once in the corpus can't repeat and go no
    further. Blocks of documents send their distinct triggers to key ranges,
-   which answer how many blocks have each.
+   which answer how many phrases each has in all blocks.
 3. The other phrases, each distinct one once per block, are the dictionary.
    For each key range its suffixes are ranked by doubling, up to 100 bytes;
    with the phrases in the order of the parse, the first of equal suffixes is
    the earliest in the corpus, and the others are marked.
 
 Answers come back in the order of the question, so a block reads its text
-again and marks its bytes without an index. A trigger that very many blocks
-share is not one group: its strings then are sent by a hash of their own.
+again and marks its bytes without an index. A trigger that very many phrases
+share, such as that of a footer, is not one group: its strings then are sent by
+a hash of their own, each at most once per block.
 
 Texts are UTF-8 bytes and matches never cross documents. A null or short text
 loses nothing. Documents are in order of doc_id, null last; rows that repeat an
@@ -46,8 +47,8 @@ TRIGGER = 37                      # bytes under the rolling hash
 STRINGS = LENGTH - TRIGGER + 1    # most strings in a phrase: 64, one bit each
 BLOCK_BYTES = 4_000_000
 PARSED_AT_ONCE = 1_000_000
-#: A trigger in more blocks than this is split by string.
-COMMON = 2_000
+#: A trigger of more phrases than this, about 3 MB of text, is split by string.
+COMMON = 20_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 REPORT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
@@ -126,26 +127,37 @@ class Block:
         self.first, self.size, self.key = (np.concatenate(x) for x in zip(*parts))
         self.triggers, self.which, self.times = np.unique(self.key, return_inverse=True, return_counts=True)
 
-    def dictionary(self, blocks_with: np.ndarray) -> None:
+    def dictionary(self, phrases_with: np.ndarray) -> None:
         """Choose the phrases that may repeat; set apart those equal to an earlier one of this block."""
-        again = (self.times > 1) | (blocks_with > 1)
         entries: dict[bytes, int] = {}
-        sent, self.copies = [], []
-        for i in np.flatnonzero(again[self.which]).tolist():
-            first, size, key = int(self.first[i]), int(self.size[i]), int(self.key[i])
-            whole = [(first, size, key)]
-            if blocks_with[self.which[i]] > COMMON:
-                whole = [(a, 1, xxhash.xxh64_intdigest(self.data[a: a + LENGTH])) for a in range(first, first + size)]
-            for a, n, k in whole:
-                if entries.setdefault(self.data[a: a + n + LENGTH - 1], a) == a:
-                    sent.append((a, n, k))
-                else:
-                    self.copies.append((a, n))
-        rows = np.array([s[:2] for s in sent], np.int64).reshape(-1, 2)
-        keys = np.array([s[2] for s in sent], np.uint64)
+        sent, copies, split = [], [], []
+        for i in np.flatnonzero(phrases_with[self.which] > 1).tolist():
+            first, size = int(self.first[i]), int(self.size[i])
+            if entries.setdefault(self.data[first: first + size + LENGTH - 1], first) != first:
+                copies.append((first, size))
+            elif phrases_with[self.which[i]] > COMMON:
+                split.append((first, size))
+            else:
+                sent.append(i)
+        sent = np.array(sent, np.int64)
+        own, again, own_key = self.single_strings(np.array(split, np.int64).reshape(-1, 2))
+        ones = lambda at: np.stack([at, np.ones_like(at)], 1)
+        self.copies = np.concatenate([np.array(copies, np.int64).reshape(-1, 2), ones(again)])
+        rows = np.concatenate([np.stack([self.first[sent], self.size[sent]], 1), ones(own)])
+        keys = np.concatenate([self.key[sent], own_key])
         order = np.argsort(keys, kind="stable")
         self.sent_first, self.sent_size, self.sent_key = rows[order, 0], rows[order, 1], keys[order]
 
+    def single_strings(self, split: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Strings of the phrases ``split``: the first of each, the equal later ones, and hashes of the first."""
+        first, size = split.T
+        at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        keys = np.fromiter((xxhash.xxh64_intdigest(self.data[a: a + LENGTH]) for a in at), np.uint64, len(at))
+        _, one, which = np.unique(keys, return_index=True, return_inverse=True)
+        # Strings of one hash that differ are both sent.
+        again = np.fromiter((a != b and self.data[a: a + LENGTH] == self.data[b: b + LENGTH] for a, b in zip(at, at[one[which]])), bool, len(at))
+        return at[~again], at[again], keys[~again]
+
 
 def by_range(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     """(range, begin, end) of sorted keys for each range that has any."""
@@ -158,18 +170,21 @@ def ask_triggers(bits: int):
     def run(batches):
         for batch in batches:
             for number, packed in zip(*(batch.column(c).to_pylist() for c in ("block", "documents"))):
-                keys = Block(number, packed).triggers
-                if rows := [(r, number, keys[a:b].tobytes()) for r, a, b in by_range(keys, bits)]:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["range", "block", "keys"])
+                block = Block(number, packed)
+                keys, times = block.triggers, block.times.astype(np.int32)
+                if rows := [(r, number, keys[a:b].tobytes(), times[a:b].tobytes()) for r, a, b in by_range(keys, bits)]:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["range", "block", "keys", "times"])
     return run
 
 
-def count_blocks(table: pa.Table) -> pa.Table:
-    """For each trigger of each block, how many blocks have it."""
+def count_phrases(table: pa.Table) -> pa.Table:
+    """For each trigger of each block, how many phrases of all blocks have it, up to the largest 32-bit number."""
     asked = table.column("keys").to_pylist()
-    _, at, times = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True, return_counts=True)
+    _, at = np.unique(np.frombuffer(b"".join(asked), np.uint64), return_inverse=True)
+    total = np.zeros(at.max(initial=-1) + 1, np.int64)
+    np.add.at(total, at, np.frombuffer(b"".join(table.column("times").to_pylist()), np.int32))
     cuts = np.cumsum([len(k) // 8 for k in asked])[:-1]
-    answers = [x.astype(np.int32).tobytes() for x in np.split(times[at], cuts)]
+    answers = [x.astype(np.int32).tobytes() for x in np.split(np.minimum(total, np.iinfo(np.int32).max)[at], cuts)]
     return pa.table({"block": table.column("block"), "range": table.column("range"), "answer": pa.array(answers, pa.binary())})
 
 
@@ -240,9 +255,8 @@ def remove_repeats(result, schema: pa.Schema):
                 at = block.sent_first[(bits >> np.uint64(bit)) & np.uint64(1) == 1] + bit
                 edge[at] += 1
                 edge[at + LENGTH] -= 1
-            for first, size in block.copies:
-                edge[first] += 1
-                edge[first + size + LENGTH - 1] -= 1
+            edge[block.copies[:, 0]] += 1
+            edge[block.copies.sum(axis=1) + LENGTH - 1] -= 1
             out.append(result(block, np.cumsum(edge[:-1]) == 0))
         return pa.concat_tables(out).cast(schema) if out else schema.empty_table()
     return run
@@ -270,9 +284,9 @@ def _apply(docs: DataFrame, result, schema) -> DataFrame:
     spark = docs.sparkSession
     blocks = stored(docs.mapInArrow(pack_blocks, "block long, documents binary"), "document_blocks")
     bits = math.ceil(math.log2(max(1, blocks.count())))
-    asked = blocks.mapInArrow(ask_triggers(max(0, bits - 2)), "range long, block long, keys binary")
+    asked = blocks.mapInArrow(ask_triggers(max(0, bits - 2)), "range long, block long, keys binary, times binary")
     reply = "block long, range long, answer binary"
-    triggers = stored(asked.groupBy("range").applyInArrow(count_blocks, reply), "trigger_counts")
+    triggers = stored(asked.groupBy("range").applyInArrow(count_phrases, reply), "trigger_counts")
     phrases = (blocks.groupBy("block").cogroup(triggers.groupBy("block"))
                .applyInArrow(ask_phrases(bits + 1), "range long, block long, places binary, text binary"))
     repeats = stored(phrases.groupBy("range").applyInArrow(mark_repeats, reply), "repeated_strings")

@@ -125,6 +125,22 @@ def test_substrings_that_occurred_earlier_are_removed(docs, rows, empty, monkeyp
     assert substring_dedup.drop_repeated_substrings(empty).count() == 0
 
 
+def test_phrases_with_a_common_short_line_are_not_one_group(spark, monkeypatch):
+    # Made-up documents that all end in one short line, in very few blocks.
+    ranges = substring_dedup.by_range
+
+    def bounded(keys, bits):
+        assert np.unique(keys, return_counts=True)[1].max(initial=0) <= 100
+        return ranges(keys, bits)
+
+    monkeypatch.setattr(substring_dedup, "COMMON", 100)
+    monkeypatch.setattr(substring_dedup, "by_range", bounded)
+    line = "All rights reserved; no part may be copied, lent or sold."
+    docs = spark.createDataFrame([(i, prose(i, 40) + line) for i in range(400)], "doc_id long, text string").coalesce(1)
+    got = substring_dedup.repeated_substrings(docs).collect()
+    assert len(got) == 400 and all(len(r.kept) == r.n_bytes for r in got)
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, rows):
     passage = " ".join(ascii_words(rows[7][1])[10:40])
