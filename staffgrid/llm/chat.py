@@ -5,9 +5,10 @@ turn is coarse: a speaker marker such as ``User:``, the length, line breaks, a
 question mark. Frequencies come from turns whose role is known, and Viterbi's
 algorithm gives each conversation its most likely roles.
 
-Conversations are cut into segments of turns. The best path through a segment
-for each pair of roles at its ends is a small matrix, and a conversation only
-joins those; so a single endless conversation is spread like many short ones.
+All turns are sorted once, and conversations are cut wherever ``SEGMENT`` rows
+of that order are full, whatever their turn numbers. The best path through a
+segment for each pair of roles at its ends is a small matrix, and a conversation
+only joins those; so a single endless conversation is spread like many short ones.
 
 A null or empty text is a turn too. A null turn number comes first; repeated
 numbers follow in order of text. Rows without a conversation id are one
@@ -28,7 +29,7 @@ ship(__name__)
 ROLES = ["system", "user", "assistant"]
 #: Names that a transcript may give a speaker.
 MARKERS = {"system": "system|instructions?", "user": "user|human|question|q", "assistant": "assistant|ai|bot|answer|a"}
-SEGMENT = 1_000                  # turn numbers in a segment
+SEGMENT = 1_000                  # most rows in a segment
 GROUP_ROWS = 20_000
 
 
@@ -74,8 +75,7 @@ def best_paths(evidence: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, n
 
 def segments_of(table: pa.Table):
     """(conversation, segment, rows in order) of a group."""
-    rows = table.to_pandas()
-    rows = rows.sort_values(["conv", "segment", "turn", "text"], kind="stable", na_position="first")
+    rows = table.to_pandas().sort_values("place")
     for key, part in rows.groupby(["conv", "segment"], sort=False):
         yield key, part
 
@@ -128,6 +128,19 @@ def read_roles(seen: dict[str, np.ndarray], follows: np.ndarray, schema: pa.Sche
     return run
 
 
+def in_order(turns: DataFrame) -> DataFrame:
+    """Turns with what the model sees of them, and ``place``: their order by conversation, turn and text.
+
+    Places have gaps between the ranges that are sorted apart.
+    """
+    # A text code tells a missing id from any number. Equal rows differ by ``row``, so they fill several ranges.
+    own = turns.select("conv_id", "turn", "text", observation(F.col("text")).alias("seen"),
+                       F.coalesce(F.col("conv_id").cast("string"), F.lit("-")).alias("conv"), F.monotonically_increasing_id().alias("row"))
+    order = ["conv", "turn", "text", "row"]
+    ranges = own.repartitionByRange(*order).sortWithinPartitions(*order).drop("row")
+    return stored(ranges.withColumn("place", F.monotonically_increasing_id()), "ordered_turns")
+
+
 def format_chats(turns: DataFrame, known: DataFrame) -> DataFrame:
     """One row per turn: conv_id, turn, recovered role and the canonical ``rendered`` turn.
 
@@ -136,12 +149,9 @@ def format_chats(turns: DataFrame, known: DataFrame) -> DataFrame:
     """
     seen, first, follows = fit_roles(known)
     groups = max(1, turns.count() // GROUP_ROWS)
-    segment = F.coalesce(F.floor(F.col("turn") / SEGMENT), F.lit(-1)).cast("long")
-    # A text code tells a missing id from any number.
-    own = turns.select("conv_id", "turn", "text", observation(F.col("text")).alias("seen"), segment.alias("segment"),
-                       F.coalesce(F.col("conv_id").cast("string"), F.lit("-")).alias("conv"))
+    own = in_order(turns).withColumn("segment", F.floor(F.col("place") / SEGMENT))
     own = own.withColumn("group", F.pmod(F.xxhash64("conv", "segment"), F.lit(groups)))
-    paths = own.groupBy("group").applyInArrow(score_segments(seen, follows), "conv string, segment long, scores array<double>")
+    paths = own.select("group", "conv", "segment", "place", "seen").groupBy("group").applyInArrow(score_segments(seen, follows), "conv string, segment long, scores array<double>")
     by_chat = paths.withColumn("group", F.pmod(F.xxhash64("conv"), F.lit(groups)))
     ends = stored(by_chat.groupBy("group").applyInArrow(join_segments(first, follows), "conv string, segment long, begin long, end long"), "chat_segments")
     ends = ends.withColumn("group", F.pmod(F.xxhash64("conv", "segment"), F.lit(groups)))

@@ -266,6 +266,22 @@ def test_chat_roles_are_recovered_across_segments(spark, monkeypatch):
     assert chat.format_chats(known.limit(0), known.limit(0)).count() == 0
 
 
+def test_chat_segments_are_bounded_without_ids_and_turn_numbers(spark, monkeypatch):
+    # Made-up turns: many rows share a missing conversation id and few turn numbers.
+    paths, known = chat.best_paths, [(c, i, r, f"{r}: hello") for c in range(9) for i, r in enumerate(["user", "assistant"] * 3)]
+
+    def bounded(evidence, follows):
+        assert len(evidence) <= 50
+        return paths(evidence, follows)
+
+    monkeypatch.setattr(chat, "SEGMENT", 50)
+    monkeypatch.setattr(chat, "best_paths", bounded)
+    rows = [(None if i % 3 else 7, i // 2 % 4 or None, None, f"{'user' if i % 2 else 'assistant'}: {i // 90}") for i in range(900)]
+    schema = "conv_id long, turn long, role string, text string"
+    got = chat.format_chats(spark.createDataFrame(rows, schema).repartition(3), spark.createDataFrame(known, schema)).collect()
+    same([(r.conv_id, r.turn, r.rendered.split("\n")[1]) for r in got], [(c, t, x.split(": ")[1]) for c, t, _, x in rows])
+
+
 def test_quality_uses_text_and_source(spark, empty):
     # Made-up documents: bad ones are symbol noise, and one source is mostly bad.
     rows = [(i, prose(i, 40) if i % 4 else "%% ## " * 30, "good" if i % 8 else "poor", "en") for i in range(400)]
