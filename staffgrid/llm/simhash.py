@@ -13,8 +13,8 @@ Copies share one fingerprint, so a group of any size costs as much as one
 document, and a block gives each of its groups as a star, never as pairs.
 
 Null, blank and empty texts have fingerprint zero and link like any other.
-Rows that repeat an id are one document. A row with a null id is linked, but
-its id never names a group; a group of such rows only has a null id.
+Each row is a document of its own, also when ids repeat or are null. A null id
+never names a group, unless all ids of the group are null.
 """
 
 from __future__ import annotations
@@ -168,6 +168,14 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4) -> DataFrame:
             .distinct())
 
 
+def grouped_fingerprints(prints: DataFrame, least: Column, max_distance: int) -> DataFrame:
+    """Distinct fingerprints, the ``root`` that names their group, and ``first``: the minimum of ``least``."""
+    first = stored(prints.groupBy("fingerprint").agg(F.min(least).alias("first")), "distinct_fingerprints")
+    roots = connected_components(link_fingerprints(first, max_distance))
+    return first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per document: doc_id, fingerprint (long), component_id.
 
@@ -175,17 +183,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     links reaches.
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    first = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = connected_components(link_fingerprints(first, max_distance))
-    grouped = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first_id")
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    grouped = grouped_fingerprints(prints, F.col("doc_id"), max_distance)
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stored(grouped.join(smallest, "root").select(F.col("fingerprint").alias("print"), "component_id"), "named_fingerprints")
     return prints.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group, that of the smallest id."""
-    extra = (near_duplicates(docs, shingle, max_distance).where("doc_id != component_id")
-             .select(F.col("doc_id").alias("copy_id")).distinct())
-    return docs.join(extra, docs["doc_id"] == extra["copy_id"], "left_anti")
+    """``docs`` with one row of each group: that of the smallest id, nulls last, and the first of such rows."""
+    # Stored, so that a row has the same number each time it is read.
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("number")), "numbered_documents")
+    prints = stored(rows.select(F.col("document.doc_id").alias("doc_id"), "number",
+                                fingerprints(F.col("document.text"), shingle).alias("fingerprint")), "fingerprints")
+    least = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    kept = (grouped_fingerprints(prints, least, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.number").alias("kept")))
+    return rows.join(kept, F.col("number") == F.col("kept"), "left_semi").select("document.*")

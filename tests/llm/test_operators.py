@@ -96,12 +96,19 @@ def test_near_duplicates_keep_one_of_each_group(docs, empty):
     assert found[0].component_id == found[2].component_id == found[20].component_id == 0 and found[0].fingerprint == 0
     left = simhash.drop_near_duplicates(docs)
     ids = Counter(r.doc_id for r in left.collect())
-    assert left.columns == docs.columns and ids[4] == 2 and 5 not in ids and 13 not in ids and ids[None] == 1
+    assert left.columns == docs.columns and ids[4] == 1 and not {5, 13, None, 1, 2, 20} & set(ids) and ids[0] == 1
     assert simhash.drop_near_duplicates(empty).count() == 0
     with pytest.raises(ValueError):
         simhash.link_fingerprints(found and docs.selectExpr("doc_id AS fingerprint"), 3)
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    copied, other = prose(1, 300), prose(2, 300)
+    rows = [(None, copied), (None, copied), (3, other), (3, other), (2, prose(3, 300)), (5, prose(4, 300)), (5, prose(3, 300))]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    same([tuple(r) for r in left.collect()], [rows[0], rows[2], rows[4], rows[5]])
+
+
 @pytest.mark.parametrize("common", [2_000, 0])
 def test_substrings_that_occurred_earlier_are_removed(docs, rows, empty, monkeypatch, common):
     monkeypatch.setattr(substring_dedup, "COMMON", common)
