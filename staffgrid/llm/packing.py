@@ -19,6 +19,7 @@ repeat an id are packed as documents of their own.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -83,14 +84,16 @@ class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
     The vocabulary splits text before it merges, so what lies between two sure
-    starts of tokens can be encoded apart.
+    starts of tokens can be encoded apart. Its added tokens, such as
+    ``<|endoftext|>``, are words of their own wherever a text has them.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.any_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -100,6 +103,12 @@ class WordEncoder:
             return [b""] * len(texts)
         ends = np.cumsum([0, *map(len, texts)])
         starts = word_starts(np.frombuffer(joined, np.uint8))
+        if any(token in joined for token in self.added):
+            for begin, text in zip(ends.tolist(), texts):
+                for found in self.any_added.finditer(text):
+                    a, b = begin + found.start(), begin + found.end()
+                    starts[a:b] = False
+                    starts[a] = starts[b: b + 1] = True
         starts[ends[ends < len(joined)]] = True
         bounds = np.append(np.flatnonzero(starts), len(joined))
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined)).dictionary_encode()

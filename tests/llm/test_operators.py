@@ -197,9 +197,8 @@ def test_packed_pieces_fill_sequences_and_restore_the_ids(docs, rows, empty):
 def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     parts = ["a", "s", "ll", "'", "'s", " ", "  ", "\n", "\r\n", "\t", "1", "é", "×", "日", "\xa0", "\u3000", "\x85", "\x1c",
-             ".", "—", "😀", "ж", "<|endoftext|>", "\u0301", "\u200b", "²"]
+             ".", "—", "😀", "ж", "<|endoftext|>", "<|endo", "ftext|>", "\u0301", "\u200b", "²"]
     pick = random.Random(3)
     texts = ["", *("".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(50_000)), ""]
     with open(VOCABULARY, encoding="utf-8") as f:
@@ -208,6 +207,13 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [w.ids for w in whole]
 
 
+def test_an_added_token_in_a_text_is_one_id():
+    with open(VOCABULARY, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    got = [np.frombuffer(g, "<u4").tolist() for g in encoder.encode([b"<|endoftext|>", b"a<|endoftext|><|endoftext|>", b"<|endo", b"ftext|>"])]
+    assert got[0] == [50256] and got[1][1:] == [50256, 50256] and 50256 not in got[2] + got[3]
+
+
 def test_packing_plan_is_close_to_the_fewest_sequences():
     counts = np.zeros(513, np.int64)
     np.add.at(counts, np.random.default_rng(1).integers(1, 513, 5000), 1)
