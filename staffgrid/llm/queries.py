@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.llm import chat, decontamination, language_model, licences, packing, quality, repetition, simhash, substring_dedup, urls
+from staffgrid.llm import (chat, collocations, decontamination, jaccard_join, language_model, licences, packing, quality, repetition, simhash,
+                           substring_dedup, token_alignment, urls)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +88,20 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
         F.coalesce(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)), F.lit(False)).alias("bad"))
     return quality.classify(table(spark, tables_dir, "documents"), labels)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_tokens(table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return aligned.drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of shingles and the smallest id among documents nearly equal to it."""
+    return jaccard_join.similar_documents(table(spark, tables_dir, "documents"))

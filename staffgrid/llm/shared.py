@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,25 @@ def ship(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+ship(__name__)
+
+
+def packed(**arrays) -> bytes:
+    """Named arrays of any lengths as one compressed buffer."""
+    columns = {name: pa.array(a) for name, a in arrays.items()}
+    table = pa.table({name: pa.LargeListArray.from_arrays(pa.array([0, len(a)], pa.int64()), a) for name, a in columns.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(buffer: bytes) -> dict[str, np.ndarray]:
+    """The arrays that :func:`packed` was given."""
+    table = pa.ipc.open_stream(buffer).read_all()
+    return {name: table.column(name).chunk(0).values.to_numpy(zero_copy_only=False) for name in table.column_names}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
