@@ -6,9 +6,10 @@ character spans are the coarse cuts: where a token ends and the next begins
 with a new character, its end is known. Tokens that share a character, such as
 the bytes of a rare sign, are told apart by their decoded bytes.
 
-Neither vocabulary has a token that goes on past a visible character into a
-space or line break. So a text falls into units, mostly words, that both
-tokenizers read alone as they do within the text. A task aligns each distinct
+A text falls into units, mostly words and signs, that both tokenizers read
+alone as they do within the text: neither vocabulary has a token that goes on
+from a visible character into a space or line break, nor one that joins the two
+characters at another border of units. A task aligns each distinct
 unit once. Corpus-wide counts of linked token pairs are Spark aggregates: a
 block sends each of its distinct pairs once.
 
@@ -55,16 +56,30 @@ def starts_of_visible() -> np.ndarray:
 VISIBLE = starts_of_visible()
 
 
-def unit_starts(data: np.ndarray) -> np.ndarray:
-    """Marks bytes of UTF-8 ``data`` where tokens of both vocabularies begin, whatever stands around."""
+def unit_starts(data: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Marks bytes of UTF-8 ``data`` where tokens of both vocabularies begin, whatever stands around.
+
+    ``joined[x, y]`` tells whether any token has the bytes x and y in a row.
+    """
     starts = np.zeros(len(data), bool)
     space, line, visible = data == SPACE, data == NEWLINE, VISIBLE[data]
     starts[1:-1] = space[1:-1] & ~space[:-2] & visible[2:]
     starts[1:] |= line[:-1] & visible[1:]
-    starts[1:] |= line[1:] & visible[:-1] & (data[:-1] < 0x80)
+    plain = visible & (data < 0x80)
+    starts[1:] |= plain[:-1] & (line[1:] | plain[1:] & ~joined[data[:-1], data[1:]])
     return starts
 
 
+def joined_bytes(tokens: list[bytes]) -> np.ndarray:
+    """Marks pairs of bytes that stand in a row in any of ``tokens``."""
+    data, marks = np.frombuffer(b"".join(tokens), np.uint8), np.zeros((256, 256), bool)
+    inner = np.ones(len(data), bool)
+    inner[np.cumsum([len(t) for t in tokens]) - 1] = False
+    first = np.flatnonzero(inner)
+    marks[data[first], data[first + 1]] = True
+    return marks
+
+
 def byte_level_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -141,6 +156,7 @@ class Units:
 
     def __init__(self, a: Side, b: Side):
         self.a, self.b = a, b
+        self.joined = joined_bytes([t for side in (a, b) for t in side.tokens.to_pylist() if t])
         self.labels = pa.array([f"{i}{mark}" for side, marks in ((a, ",|"), (b, ",;")) for mark in marks for i in range(len(side.tokens))], pa.large_string())
         self.clear()
 
@@ -176,7 +192,7 @@ class Units:
     def read(self, texts: list[bytes]) -> list[tuple[np.ndarray, bytes]]:
         """Numbers of each text's units, and its groups as text."""
         joined, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
-        starts = unit_starts(np.frombuffer(joined, np.uint8))
+        starts = unit_starts(np.frombuffer(joined, np.uint8), self.joined)
         starts[ends[:-1]] = True
         bounds = np.append(np.flatnonzero(starts), len(joined))
         units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)]).dictionary_encode()
