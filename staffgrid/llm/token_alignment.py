@@ -36,10 +36,11 @@ from staffgrid.llm.shared import packed, ship, stored, unpacked
 ship(__name__)
 
 #: Bytes of text read together, and in one block.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 BLOCK_BYTES = 32_000_000
-#: Distinct units after which a block ends.
-BLOCK_UNITS = 500_000
+#: Distinct units after which a block ends, and units that the tokenizers read at once.
+BLOCK_UNITS = 300_000
+LEARNT_AT_ONCE = 10_000
 SPACE, NEWLINE = b" \n"
 #: A place between visible characters where a long text may be cut.
 SURE_CUT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
@@ -197,8 +198,9 @@ class Units:
         bounds = np.append(np.flatnonzero(starts), len(joined))
         units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)]).dictionary_encode()
         distinct = units.dictionary.to_pylist()
-        if new := [u for u in distinct if u not in self.number]:
-            self.learn(new)
+        new = [u for u in distinct if u not in self.number]
+        for first in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new[first: first + LEARNT_AT_ONCE])
         own = np.array([self.number[u] for u in distinct], np.int32)
         _, offsets, data = pa.array([self.texts[i] for i in own], pa.large_binary()).take(units.indices).buffers()
         at = np.searchsorted(bounds, ends)
