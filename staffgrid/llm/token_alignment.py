@@ -39,7 +39,7 @@ ship(__name__)
 CHUNK = 1_000_000
 BLOCK_BYTES = 32_000_000
 #: Distinct units after which a block ends, and units that the tokenizers read at once.
-BLOCK_UNITS = 300_000
+BLOCK_UNITS = 400_000
 LEARNT_AT_ONCE = 10_000
 SPACE, NEWLINE = b" \n"
 #: A place between visible characters where a long text may be cut.
