@@ -36,6 +36,24 @@ def ts_hhmm(c: Column | str) -> Column:
     return F.date_format(col_of(c), "HH:mm")
 
 
+def minutes_of(hhmm: Column | str) -> Column:
+    """Minutes since midnight of a clock text 'HH:mm'."""
+    t = col_of(hhmm)
+    return F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int")
+
+
+def planned_span(start: Column | str, end: Column | str) -> Column:
+    """Minutes from one 'HH:mm' to the next; an end not after the start is on the next day."""
+    span = minutes_of(end) - minutes_of(start)
+    return F.when(span > 0, span).otherwise(span + 1440)
+
+
+def whole_minutes(interval: Column | str) -> Column:
+    """A day-time interval that isn't negative, cut to whole minutes."""
+    i = col_of(interval)
+    return (F.extract(F.lit("DAY"), i) * 1440 + F.extract(F.lit("HOUR"), i) * 60 + F.extract(F.lit("MINUTE"), i)).cast("bigint")
+
+
 # Typed time of day: H:m, H:m:s or H:m:s.f with one- or two-digit parts; the
 # fraction digits are dropped.
 TIME_TEXT = r"^([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2})(?:\.[0-9]+)?)?$"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgrid.change import Change, next_ids, settle_latest
@@ -118,3 +118,62 @@ def decide_leaves(leaves: DataFrame, employees: DataFrame, admin_actions: DataFr
              .withColumn("status", F.coalesce("_decision", "status"))
              .select(*LEAVE_COLUMNS))
     return Change(table, settled.select("seq", "outcome", "leave_id"))
+
+
+def leave_days(leaves: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The (employee_id, work_date) that approved leave covers from ``first`` to ``last``, once each."""
+    begin, end = F.greatest("start_date", first), F.least("end_date", last)
+    return (leaves.filter((F.col("status") == "Approved") & (F.col("start_date") <= F.col("end_date")) & (begin <= end))
+            .select("employee_id", F.explode(F.sequence(begin, end)).alias("work_date")).distinct())
+
+
+def _overlapping(queue: DataFrame, leaves: DataFrame) -> DataFrame:
+    """How many other pending or approved leaves of its employee each queued leave overlaps.
+
+    Leaves that began by its last day, less those that ended before its first.
+    Both are running totals over an employee's dates, so leaves never meet in pairs.
+    """
+    active = leaves.filter(F.col("status").isin("Pending", "Approved") & (F.col("start_date") <= F.col("end_date")))
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    event = lambda rows, day, begun, ended: rows.select("employee_id", F.col(day).alias("day"), begun.alias("begun"), ended.alias("ended"))
+    events = (event(active, "start_date", one, zero).union(event(active, "end_date", zero, one))
+              .union(event(queue, "start_date", zero, zero)).union(event(queue, "end_date", zero, zero)))
+    so_far = Window.partitionBy("employee_id").orderBy("day")
+    totals = (events.groupBy("employee_id", "day").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+              .select(F.col("employee_id").alias("of"), "day", F.sum("begun").over(so_far).alias("begun"),
+                      (F.sum("ended").over(so_far) - F.col("ended")).alias("over")))
+    at = lambda day: F.col("employee_id").eqNullSafe(F.col("of")) & F.col(day).eqNullSafe(F.col("day"))
+    return (queue.join(totals.drop("over"), at("end_date")).drop("of", "day")
+            .join(totals.drop("begun"), at("start_date"))
+            .select("leave_id", (F.col("begun") - F.col("over") - 1).alias("overlapping_leaves")))
+
+
+def leave_impact(leaves: DataFrame, employees: DataFrame, schedules: DataFrame) -> DataFrame:
+    """What granting each queued leave would cost: leave_id, employee_id, planned_days, overlapping_leaves, peak_away.
+
+    ``planned_days`` counts the leave's days with a schedule row of any status,
+    ``overlapping_leaves`` the employee's other pending or approved leaves that
+    share a day with it, and ``peak_away`` the most colleagues of the
+    department on approved leave on one of its days. A department's absences
+    are counted per day first, so colleagues never meet in pairs.
+    """
+    queue = pending_queue(leaves, employees).select("leave_id", "employee_id", "department_id", "start_date", "end_date")
+    covering = queue.filter(F.col("start_date") <= F.col("end_date"))
+    days = covering.select("leave_id", "employee_id", "department_id",
+                           F.explode(F.sequence("start_date", "end_date")).alias("work_date"))
+    span = covering.agg(F.min("start_date").alias("first"), F.max("end_date").alias("last"))
+    away = leave_days(leaves, span.select("first").scalar(), span.select("last").scalar())
+    by_department = (away.join(employees.filter(F.col("department_id").isNotNull()).select("employee_id", "department_id"), "employee_id")
+                     .groupBy("department_id", "work_date").agg(F.count("*").alias("n_away")))
+    own = away.withColumn("self", F.lit(1))
+    planned = schedules.select("employee_id", "work_date").distinct().withColumn("planned", F.lit(1))
+    # The queue and those few of its days that are planned or that others miss too.
+    per_leave = (days.join(planned, ["employee_id", "work_date"], "left").join(own, ["employee_id", "work_date"], "left")
+                 .join(by_department, ["department_id", "work_date"], "left")
+                 .groupBy("leave_id").agg(F.count("planned").alias("planned_days"),
+                                          F.max(F.coalesce("n_away", F.lit(0)) - F.when(F.col("n_away").isNotNull(), F.coalesce("self", F.lit(0)))
+                                                .otherwise(0)).alias("peak_away")))
+    none = F.lit(0).cast("bigint")
+    return (queue.select("leave_id", "employee_id").join(per_leave, "leave_id", "left").join(_overlapping(covering, leaves), "leave_id", "left")
+            .select("leave_id", "employee_id", F.coalesce("planned_days", none).alias("planned_days"),
+                    F.coalesce("overlapping_leaves", none).alias("overlapping_leaves"), F.coalesce("peak_away", none).alias("peak_away")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from staffgrid.change import Change, next_ids, settle_earliest
 from staffgrid.schema import CORE_TABLES, REFERENCES, TableSpec
+from staffgrid.workspace import checkpointed
 
 
 def _rows_equal(left: str, right: str, columns: list[str]) -> Column:
@@ -91,85 +92,74 @@ def delete_if_unchanged(table: DataFrame, changes: DataFrame, spec: TableSpec) -
                   tries.select("seq", "outcome", F.col("_key").alias(spec.key)))
 
 
-def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec,
-                    check: str = "table") -> tuple[Change, DataFrame]:
-    """Apply inserts, updates and deletes all or nothing.
+def _attempt(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[Change, bool]:
+    """All changes of one table applied, and whether that breaks nothing.
 
-    Updates and deletes share their key's single try. If any change conflicts,
-    or the changed table breaks a rule of :func:`check_constraints`, the output
-    is the input table and nothing counts as applied. With ``check="written"``
-    only the rows the batch writes are checked, so violations already stored
-    do not block every batch. The decision is taken once, by one aggregate job
-    over the tries and the checked rows, before the outputs are planned; the
-    outputs then carry it as a literal. Returns the change and a one-row
-    ``(applied_rows, committed)`` report.
+    Conflicts are looked for first; the written rows are checked only if there
+    are none. Stored rows that the batch leaves alone are never checked.
     """
     key = spec.key
     inserted = insert_rows(table, changes, spec)
-    tries = _tries(table, changes, ("update", "delete"), spec)
+    tries = checkpointed(_tries(table, changes, ("update", "delete"), spec))
     changed = _apply_tries(inserted.table, tries, spec)
-    conflicts = tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
-    if check == "written":
-        written_keys = (inserted.outcomes.select(key)
-                        .unionByName(tries.filter((F.col("outcome") == "applied")
-                                                  & (F.col("op") == "update"))
-                                     .select(F.col("_key").alias(key))))
-        checked = changed.join(written_keys, key, "left_semi")
-    else:
-        checked = changed
-    broken = check_constraints(checked, spec).select(F.lit(1).alias("_bad"))
-    committed = conflicts.unionByName(broken).limit(1).count() == 0
-    new_table = changed if committed else table.select(*spec.columns)
-    outcomes = (inserted.outcomes.select("seq", "outcome", key)
-                .unionByName(tries.select("seq", "outcome", F.col("_key").alias(key))))
+    outcomes = inserted.outcomes.unionByName(tries.select("seq", "outcome", F.col("_key").alias(key)))
+    right = tries.filter(F.col("outcome") == "conflict").isEmpty()
+    if right:
+        updated = tries.filter(F.col("op") == "update").select(F.col("_key").alias(key))
+        written = changed.join(inserted.outcomes.select(key).unionByName(updated), key, "left_semi")
+        right = check_constraints(written, spec).isEmpty()
+    return Change(changed, outcomes), right
+
+
+def _rolled_back(table: DataFrame, attempt: Change, spec: TableSpec) -> Change:
+    outcome = F.when(F.col("outcome") == "conflict", "conflict").otherwise("rolled_back")
+    return Change(table.select(*spec.columns), attempt.outcomes.withColumn("outcome", outcome))
+
+
+def apply_changeset(table: DataFrame, changes: DataFrame, spec: TableSpec) -> tuple[Change, DataFrame]:
+    """Apply inserts, updates and deletes all or nothing.
+
+    Updates and deletes share their key's single try. If any change conflicts,
+    or a row that the batch writes breaks a rule of :func:`check_constraints`,
+    the output is the input table and nothing counts as applied. Faults of
+    other stored rows don't matter. The decision is taken before the outputs
+    are planned. Returns the change and a one-row ``(applied_rows, committed)``
+    report.
+    """
+    change, committed = _attempt(table, changes, spec)
     if not committed:
-        outcomes = outcomes.withColumn(
-            "outcome", F.when(F.col("outcome") == "conflict", "conflict").otherwise("rolled_back"))
-    report = outcomes.agg(
+        change = _rolled_back(table, change, spec)
+    report = change.outcomes.agg(
         F.count_if(F.col("outcome") == "applied").cast("bigint").alias("applied_rows"),
         F.lit(committed).alias("committed"))
-    return Change(new_table, outcomes), report
+    return change, report
 
 
-def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame],
-                     check: str = "table") -> tuple[dict[str, Change], bool]:
+def apply_changesets(tables: dict[str, DataFrame], changes: dict[str, DataFrame]) -> tuple[dict[str, Change], bool]:
     """Apply change records to several core tables, all of them or none.
 
-    Each table's batch is tried as in :func:`apply_changeset` (``check`` as
-    there); if any table has a conflict or a broken rule, every table is
-    returned unchanged.
+    Each table's batch is tried as in :func:`apply_changeset`; if any table has
+    a conflict or a broken rule, every table is returned unchanged.
     """
-    tried = {}
-    for name, chg in changes.items():
-        spec = CORE_TABLES[name]
-        table = tables[name]
-        inserted = insert_rows(table, chg, spec)
-        tries = _tries(table, chg, ("update", "delete"), spec)
-        changed = _apply_tries(inserted.table, tries, spec)
-        outcomes = (inserted.outcomes.select("seq", "outcome", F.col(spec.key).alias("row_id"))
-                    .unionByName(tries.select("seq", "outcome", F.col("_key").alias("row_id"))))
-        checked = changed
-        if check == "written":
-            written = (inserted.outcomes.select(spec.key)
-                       .unionByName(tries.filter((F.col("outcome") == "applied")
-                                                 & (F.col("op") == "update"))
-                                    .select(F.col("_key").alias(spec.key))))
-            checked = changed.join(written, spec.key, "left_semi")
-        bad = (tries.filter(F.col("outcome") == "conflict").select(F.lit(1).alias("_bad"))
-               .unionByName(check_constraints(checked, spec).select(F.lit(1).alias("_bad"))))
-        tried[name] = (changed, outcomes, bad)
-    all_bad = reduce(DataFrame.unionByName, [b for _, _, b in tried.values()])
-    committed = all_bad.limit(1).count() == 0
-    result = {}
-    for name, (changed, outcomes, _) in tried.items():
-        if committed:
-            result[name] = Change(changed, outcomes)
-        else:
-            result[name] = Change(
-                tables[name].select(*CORE_TABLES[name].columns),
-                outcomes.withColumn("outcome", F.when(F.col("outcome") == "conflict", "conflict")
-                                    .otherwise("rolled_back")))
-    return result, committed
+    tried = {name: _attempt(tables[name], batch, CORE_TABLES[name]) for name, batch in changes.items()}
+    committed = all(right for _, right in tried.values())
+    return {name: change if committed else _rolled_back(tables[name], change, CORE_TABLES[name])
+            for name, (change, _) in tried.items()}, committed
+
+
+def apply_in_passes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change:
+    """All inserts, then all updates, then all deletes, each on the table that the pass before left.
+
+    Refused changes don't stop the others. Only each pass's few tries are
+    stored; the table itself is read and written once.
+    """
+    inserted = insert_rows(table, changes, spec)
+    table, outcomes = inserted.table, inserted.outcomes
+    for op in ("update", "delete"):
+        tries = checkpointed(_tries(table, changes, (op,), spec))
+        table = _apply_tries(table, tries, spec)
+        outcomes = outcomes.unionByName(tries.select("seq", "outcome", F.col("_key").alias(spec.key)))
+    return Change(table, outcomes)
 
 
 def merge_snapshot(table: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:

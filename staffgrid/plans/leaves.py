@@ -42,3 +42,8 @@ def decide_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approve or reject queued requests from the admin log; publish the table."""
     lv, emp, act = tables(spark, tables_dir, "leaves", "employees", "admin_actions")
     return publish(spark, "decide_leaves", leaves.decide_leaves(lv, emp, act)).table
+
+
+def leave_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each queued leave would cost: planned days, overlapping leaves, colleagues already away."""
+    return leaves.leave_impact(*tables(spark, tables_dir, "leaves", "employees", "schedules"))

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.operators import daysheet, schedules, shifts as shift_ops
+from staffgrid.operators import daysheet, rosters, schedules, shifts as shift_ops
 from staffgrid.plans.common import tables
+from staffgrid.sources.sinks import write_table
+from staffgrid.workspace import new_location
 
 # Default parameters of the date-bound reports: the period a stored attendance
 # snapshot covers (planned days in it without a record are the ones to chase),
 # and the day shown by the today panel. Callers pass their own.
 ATTENDANCE_PERIOD = ("2024-03-01", "2024-03-31")
 TODAY = "2024-03-15"
+LAST_PLANNED_DAY = "2024-04-30"
 
 
 def effective_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +71,9 @@ def recent_attendance(spark: SparkSession, tables_dir: str, day: str = TODAY,
     """Each employee's attendance records over the week up to ``day``."""
     emp, att = tables(spark, tables_dir, "employees", "attendance")
     return daysheet.recent_attendance(emp, att, day, days)
+
+
+def roll_forward_roster(spark: SparkSession, tables_dir: str, last_day: str = LAST_PLANNED_DAY) -> DataFrame:
+    """Repeat the four weeks up to ``last_day`` for the next four; writes the new schedules table."""
+    roster = rosters.roll_forward_roster(*tables(spark, tables_dir, "schedules", "employees", "leaves"), last_day)
+    return write_table(roster, new_location(spark, "roll_forward_roster"), None)

@@ -1,4 +1,4 @@
--- All schedule changes applied, or the input unchanged when any conflicts or the result breaks a rule.
+-- All schedule changes applied, or the input unchanged when any conflicts or a written row breaks a rule.
 WITH ins AS (SELECT * FROM schedule_changes WHERE op = 'insert'),
      h AS (SELECT coalesce(max(schedule_id), 0) AS h FROM schedules),
      m AS (SELECT min(seq) AS m FROM ins),
@@ -27,8 +27,10 @@ WITH ins AS (SELECT * FROM schedule_changes WHERE op = 'insert'),
        SELECT h.h + 1 + ins.seq - m.m, ins.after.employee_id, ins.after.work_date, ins.after.shift_id,
               ins.after.planned_start, ins.after.planned_end, ins.after.status
        FROM ins, h, m),
+     written AS (SELECT * FROM changed WHERE schedule_id IN (SELECT k FROM ok WHERE op = 'update')
+                 OR schedule_id IN (SELECT h.h + 1 + ins.seq - m.m FROM ins, h, m)),
      broken AS (
-       SELECT count(*) AS n FROM changed
+       SELECT count(*) AS n FROM written
        WHERE schedule_id IS NULL OR employee_id IS NULL OR work_date IS NULL OR status IS NULL
           OR length(status) > 20
           OR schedule_id IN (SELECT schedule_id FROM changed GROUP BY schedule_id HAVING count(*) > 1)),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgrid.functions.credentials import DEFAULT_ITERATIONS
-from staffgrid.operators import staff
+from staffgrid.operators import accounts, staff
 from staffgrid.plans.common import publish, tables
+from staffgrid.sources.sinks import write_table
+from staffgrid.workspace import checkpointed, new_location
 
 
 def employee_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +83,19 @@ def reset_credentials_by_login(spark: SparkSession, tables_dir: str) -> DataFram
     emp, act = tables(spark, tables_dir, "employees", "admin_actions")
     return publish(spark, "reset_credentials_by_login",
                    staff.reset_credentials_by_login(emp, act)).table
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge accounts that share a login into the newest; writes the four new tables, returns the rows moved."""
+    names = ["employees", "schedules", "attendance", "leaves"]
+    stored = dict(zip(names, tables(spark, tables_dir, *names)))
+    removed = checkpointed(accounts.removed_accounts(stored["employees"]))
+    target = new_location(spark, "merged_accounts")
+    for name, table in accounts.merge_accounts(stored, removed).items():
+        write_table(table, f"{target}/{name}.parquet", None)
+    return accounts.moved_rows(stored, removed)
+
+
+def likely_duplicate_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that probably belong to one person, despite a typing error in the name."""
+    return accounts.likely_duplicate_staff(*tables(spark, tables_dir, "employees"))

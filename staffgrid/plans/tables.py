@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgrid.operators import tables as ops
+from staffgrid.operators import reviews, tables as ops
 from staffgrid.plans.common import publish, tables
 from staffgrid.schema import CORE_TABLES, SCHEDULES
 from staffgrid.sources.sinks import publish_change, write_table
@@ -72,3 +72,8 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose id columns point at rows that do not exist."""
     names = list(CORE_TABLES)
     return ops.orphan_references(dict(zip(names, tables(spark, tables_dir, *names))))
+
+
+def url_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reviewed web page with its newest verdict."""
+    return reviews.url_labels(*tables(spark, tables_dir, "url_reviews"))

@@ -109,6 +109,7 @@ LEAVE_REQUESTS = _struct(("seq", L), ("employee_id", L), ("type", S), ("start_da
 LOGIN_ATTEMPTS = _struct(("seq", L), ("login", S), ("password", S))
 SCHEDULE_CHANGES = _struct(("seq", L), ("op", S), ("before", SCHEDULES.schema),
                            ("after", SCHEDULES.schema))
+URL_REVIEWS = _struct(("review_id", L), ("url", S), ("quality", I))
 
 REQUEST_LOGS: dict[str, T.StructType] = {
     "punches": PUNCHES,
@@ -117,6 +118,7 @@ REQUEST_LOGS: dict[str, T.StructType] = {
     "leave_requests": LEAVE_REQUESTS,
     "login_attempts": LOGIN_ATTEMPTS,
     "schedule_changes": SCHEDULE_CHANGES,
+    "url_reviews": URL_REVIEWS,
 }
 
 

@@ -11,12 +11,12 @@ from pathlib import Path
 
 import pytest
 
-from staffgrid.plans import attendance, credentials, leaves, schedules, shifts, staff, storage, tables
+from staffgrid.plans import attendance, closing, credentials, leaves, schedules, shifts, staff, storage, tables, timesheets
 from tests.conftest import data_dir
 from tests.helpers import duck_rows, multiset_diff, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "staffgrid" / "plans" / "sql"
-MODULES = [attendance, credentials, leaves, schedules, shifts, staff, storage, tables]
+MODULES = [attendance, closing, credentials, leaves, schedules, shifts, staff, storage, tables, timesheets]
 ORDERED = {"employee_directory", "department_list", "shift_catalog", "pending_leaves",
            "leave_history"}
 

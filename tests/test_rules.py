@@ -346,15 +346,25 @@ def test_changesets_across_tables_are_all_or_nothing(spark):
     assert [r.outcome for r in result["schedules"].outcomes.collect()] == ["rolled_back"]
 
 
-def test_changeset_can_check_only_written_rows(spark):
-    # The stored row 2 already breaks a rule (null status); only written rows are checked.
+def test_changeset_checks_only_the_rows_it_writes(spark):
+    # The stored row 2 already breaks a rule (null status), but the batch leaves it alone.
     sch = frame(spark, "schedules", [(1, 7, D, None, None, None, "Planned"), (2, 8, D, None, None, None, None)])
     good = (1, "update", (1, 7, D, None, None, None, "Planned"), (1, 7, D, 1, None, None, "Confirmed"))
     ch, report = tables.apply_changeset(sch, changes(spark, [good]), SCHEDULES)
-    assert report.first()["committed"] is False
-    ch, report = tables.apply_changeset(sch, changes(spark, [good]), SCHEDULES, check="written")
     assert report.first()["committed"] is True
     assert by_key(ch.table, "schedule_id")[1]["status"] == "Confirmed"
     bad = (2, "insert", None, (None, 9, D, None, None, None, None))
-    ch, report = tables.apply_changeset(sch, changes(spark, [good, bad]), SCHEDULES, check="written")
-    assert report.first()["committed"] is False
+    ch, report = tables.apply_changeset(sch, changes(spark, [good, bad]), SCHEDULES)
+    assert report.first()["committed"] is False and report.first()["applied_rows"] == 0
+    assert sorted(ch.table.collect()) == sorted(sch.collect())
+
+
+def test_a_delete_whose_original_was_just_updated_is_a_conflict(spark):
+    sch = frame(spark, "schedules", [(1, 7, D, None, None, None, "Planned"), (2, 8, D, None, None, None, "Planned")])
+    old, other = (1, 7, D, None, None, None, "Planned"), (2, 8, D, None, None, None, "Planned")
+    log = [(1, "delete", old, None), (2, "update", old, (1, 7, D, 1, None, None, "Confirmed")), (3, "delete", other, None),
+           (4, "insert", None, (None, 9, D, None, None, None, "New"))]
+    change = tables.apply_in_passes(sch, changes(spark, log), SCHEDULES)
+    assert {r.seq: (r.outcome, r.schedule_id) for r in change.outcomes.collect()} == {
+        1: ("conflict", 1), 2: ("applied", 1), 3: ("applied", 2), 4: ("applied", 3)}
+    assert {r.schedule_id: r.status for r in change.table.collect()} == {1: "Confirmed", 3: "New"}
