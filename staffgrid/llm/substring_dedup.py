@@ -11,7 +11,7 @@ they are parsed first:
 2. Phrases whose trigger occurs once in the corpus can't repeat and go no
    further. Blocks of documents send their distinct triggers to key ranges,
    which answer how many phrases each has in all blocks.
-3. The other phrases, each distinct one once per block, are the dictionary.
+3. The other phrases, each distinct one once, are the dictionary.
    For each key range its suffixes are ranked by doubling, up to 100 bytes;
    with the phrases in the order of the parse, the first of equal suffixes is
    the earliest in the corpus, and the others are marked.
@@ -229,13 +229,21 @@ def mark_repeats(table: pa.Table) -> pa.Table:
     asked = [np.frombuffer(p, np.int64).reshape(-1, 4) for p in table.column("places").to_pylist()]
     places, data = np.concatenate(asked), np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8)
     sizes = places[:, 3]
-    begin = np.cumsum(sizes + LENGTH - 1) - (sizes + LENGTH - 1)
+    ends = np.append(0, np.cumsum(sizes + LENGTH - 1))
     order = np.lexsort((places[:, 2], places[:, 1], places[:, 0]))       # the order of the parse
-    phrase = np.repeat(order, sizes[order])
-    within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes[order]) - sizes[order], sizes[order])
-    _, first, which = np.unique(suffix_ranks(data, begin[phrase] + within), return_index=True, return_inverse=True)
+    # Only the first copy of a phrase is ranked; all strings of the others occurred in it.
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    _, copy = np.unique(texts.dictionary_encode().indices.to_numpy()[order], return_index=True)
+    order = order[np.sort(copy)]
+    data = np.frombuffer(texts.take(pa.array(order)).buffers()[2] or b"", np.uint8)
+    own = sizes[order]
+    begin = np.cumsum(own + LENGTH - 1) - (own + LENGTH - 1)
+    within = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+    phrase = np.repeat(order, own)
+    _, first, which = np.unique(suffix_ranks(data, np.repeat(begin, own) + within), return_index=True, return_inverse=True)
     later = first[which] != np.arange(len(phrase))
-    bits = np.zeros(len(places), np.uint64)
+    bits = np.uint64(0xFFFFFFFFFFFFFFFF) >> (STRINGS - sizes).astype(np.uint64)
+    bits[order] = 0
     np.bitwise_or.at(bits, phrase[later], np.uint64(1) << within[later].astype(np.uint64))
     answers = [x.tobytes() for x in np.split(bits, np.cumsum([len(a) for a in asked])[:-1])]
     return pa.table({"block": table.column("block"), "range": table.column("range"), "answer": pa.array(answers, pa.binary())})
