@@ -285,17 +285,19 @@ def numbered_by_length(pieces: DataFrame) -> DataFrame:
             .withColumn("number", F.col("before") + F.col("within")))
 
 
-def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
-    numbers, ``ids_crc32`` their checksum. ``offset`` is its place in its sequence, without gaps.
+    numbers, ``ids_crc32`` their checksum. Without ``with_ids``, a plan alone
+    is wanted, and the ids are neither stored nor returned. ``offset`` is its place in its sequence, without gaps.
     ``vocabulary_path`` names a file of the driver; tasks get its content.
     """
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = f.read()
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), "text")
-    pieces = stored(texts.mapInArrow(cut(vocabulary, capacity), PIECES).withColumn("ids_crc32", F.crc32("ids")), "token_pieces")
+    pieces = texts.mapInArrow(cut(vocabulary, capacity), PIECES).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = stored(pieces if with_ids else pieces.drop("ids"), "token_pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():   # at most one row for each length
         counts[length] = n
@@ -304,4 +306,4 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> Dat
     placed = numbered_by_length(pieces.select("copy", "piece", "length")).select(
         F.col("copy").alias("of"), F.col("piece").alias("part"), look_up("length", "number").alias("place"))
     return (pieces.join(placed, (F.col("copy") == F.col("of")) & (F.col("piece") == F.col("part")))
-            .select("doc_id", "piece", "start", "length", "ids", "ids_crc32", "place.sequence_id", "place.offset"))
+            .select("doc_id", "piece", "start", "length", *["ids"] * with_ids, "ids_crc32", "place.sequence_id", "place.offset"))

@@ -38,8 +38,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's token pieces go in training sequences of 2,048."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = packing.pack(table(spark, tables_dir, "documents"), vocabulary)
-    return packed.drop("ids")
+    return packing.pack(table(spark, tables_dir, "documents"), vocabulary, with_ids=False)
 
 
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
