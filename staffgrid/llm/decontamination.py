@@ -13,7 +13,7 @@ are null. An item without an id marks words but isn't listed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgrid.llm.words import BREAKS, places, words
@@ -60,56 +60,56 @@ def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
     return found.where(F.col("length").isNotNull() | (F.coalesce(at, F.lit(0)) == 0)).drop("n", "h", "hash", "window")
 
 
-def merged(spans: Column) -> Column:
-    """Sorted (at, end) spans joined where they touch or overlap."""
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        grown = F.struct(last["at"].alias("at"), F.greatest(last["end"], span["end"]).alias("end"))
-        return F.when((F.size(done) > 0) & (span["at"] <= F.get(done, F.size(done) - 1)["end"]),
-                      F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(grown))).otherwise(F.concat(done, F.array(span)))
-    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<at:int,end:int>>"), add)
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, text_hash, n_words, spans (word ranges hit), items (ids)."""
     own = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
                       words(F.col("text")).alias("words"))
-    span = F.when(F.col("length").isNotNull(), F.struct("at", (F.col("at") + F.col("length")).alias("end")))
-    return (hits(own, benchmark, window).groupBy("row")
-            .agg(F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"),
-                 F.first(F.size("words")).cast("long").alias("n_words"),
-                 F.collect_set(span).alias("spans"), F.collect_set("items").alias("items"))
-            .select("doc_id", "text_hash", "n_words", merged(F.col("spans")).alias("spans"),
-                    F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
+    at = F.coalesce("at", F.lit(0))
+    found = hits(own, benchmark, window).select("row", "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), "items",
+                                                at.alias("at"), (at + F.coalesce("length", F.lit(0))).alias("end"))
+    # A hit that begins beyond the end of all earlier ones begins a span.
+    so_far = Window.partitionBy("row").orderBy("at", "end")
+    apart = F.coalesce(F.col("at") > F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    spans = (found.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("row", "span").agg(*(F.first(c).alias(c) for c in ("doc_id", "text_hash", "n_words")), F.min("at").alias("at"),
+                                         F.max("end").alias("end"), F.flatten(F.collect_set("items")).alias("items")))
+    return (spans.groupBy("row").agg(*(F.first(c).alias(c) for c in ("doc_id", "text_hash", "n_words")),
+                                     F.array_sort(F.collect_list(F.when(F.col("end") > F.col("at"), F.struct("at", "end")))).alias("spans"),
+                                     F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row"))
 
 
 def words_hit(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["at"])
 
 
-def found_in(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Contaminated texts by id and hash, with their spans."""
-    return (contamination(docs, benchmark, window).where(F.size("spans") > 0)
-            .select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash"), F.col("spans").alias("hit_spans"))
-            .dropDuplicates(["hit_id", "hit_hash"]))
-
-
-def same_text(docs: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_hash"))
+def with_hits(docs: DataFrame, benchmark: DataFrame, window: int, how: str) -> DataFrame:
+    """Each document as a struct ``document``, joined with the ``spans`` of contaminated texts by id and hash."""
+    found = (contamination(docs, benchmark, window).where(F.size("spans") > 0)
+             .select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"), "spans").dropDuplicates(["of_id", "of_text"]))
+    same = F.col("document.doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("document.text") == F.col("of_text"))
+    return docs.select(F.struct("*").alias("document")).join(found, same, how)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a window of the benchmark."""
-    return docs.join(found_in(docs, benchmark, window), same_text(docs), "left_anti")
+    return with_hits(docs, benchmark, window, "left_anti").select("document.*")
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the words of benchmark windows cut out of their texts."""
-    pieces = F.regexp_extract_all("text", F.lit(f"[^{BREAKS}]+|[{BREAKS}]+"), F.lit(0))
-    # Words and separators alternate; the text may begin with either.
-    shift = F.when(F.col("text").rlike(f"^[{BREAKS}]"), 1).otherwise(0)
-    kept = F.filter(pieces, lambda piece, i: ~((i + shift) % 2 == 0) | ~F.exists(
-        "hit_spans", lambda s: ((i + shift) / 2 - shift >= s["at"]) & ((i + shift) / 2 - shift < s["end"])))
-    joined = docs.join(found_in(docs, benchmark, window), same_text(docs), "left")
-    text = F.when(F.col("hit_id").isNull() & F.col("hit_hash").isNull(), docs["text"]).otherwise(F.array_join(kept, ""))
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    text = F.col("document.text")
+    # Words and separators alternate; word n is piece 2 n, or 2 n + 1 if the text begins with a separator.
+    split = with_hits(docs, benchmark, window, "left").select(
+        "document", "spans", F.regexp_extract_all(text, F.lit(f"[^{BREAKS}]+|[{BREAKS}]+"), F.lit(0)).alias("pieces"),
+        F.when(text.rlike(f"^[{BREAKS}]"), 1).otherwise(0).alias("shift"))
+    span, n = lambda i: F.get("spans", i), F.size("spans")
+
+    def kept(i: Column) -> Column:
+        """The pieces between two spans, and the separators in the second."""
+        begin = F.when(i == 0, 0).otherwise(2 * span(i - 1)["end"] + F.col("shift") - 1)
+        end = F.when(i == n, F.size("pieces")).otherwise(2 * span(i)["at"] + F.col("shift"))
+        inner = F.slice("pieces", end + 1, F.when(i == n, 0).otherwise(2 * (span(i)["end"] - span(i)["at"]) - 1))
+        return F.concat(F.slice("pieces", begin + 1, end - begin), F.filter(inner, lambda _, j: j % 2 == 1))
+
+    shorter = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), n), kept)), ""))
+    return split.withColumn("shorter", shorter).select(*(F.col("shorter" if c == "text" else f"document.{c}").alias(c) for c in docs.columns))

@@ -93,34 +93,34 @@ def strength(rates: DataFrame, toward: Column) -> float:
     return float(min(max(r["all"] / r["n"] / between - 1, 1.0), 1e6)) if between else 1e6
 
 
-def source_rates(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """Shrunk rate of bad documents of each (host, section), and the rate of all."""
-    counts = stored(docs.select("doc_id", "source", "lang").join(labels, "doc_id").groupBy("source", "lang")
+def source_rates(docs: DataFrame, labels: DataFrame, host: str, section: str) -> tuple[DataFrame, DataFrame, float]:
+    """Shrunk rates of bad documents of each (host, section) and of each host, and the rate of all."""
+    counts = stored(docs.select("doc_id", F.col(host).alias("of_host"), F.col(section).alias("of_section")).join(labels, "doc_id").groupBy("of_host", "of_section")
                     .agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad")), "source_labels")
     total = counts.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((total[1] or 0) + 1) / ((total[0] or 0) + 2)
-    hosts = counts.groupBy(F.col("source").alias("host")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    hosts = counts.groupBy(F.col("of_host").alias("host")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     m = strength(hosts, F.lit(overall))
-    hosts = hosts.select("host", ((F.col("bad") + m * overall) / (F.col("n") + m)).alias("host_rate"))
-    sections = counts.join(hosts, F.col("source").eqNullSafe(F.col("host")))
+    hosts = stored(hosts.select("host", ((F.col("bad") + m * overall) / (F.col("n") + m)).alias("host_rate")), "host_rates")
+    sections = counts.join(hosts, F.col("of_host").eqNullSafe(F.col("host")))
     m = strength(sections, F.col("host_rate"))
-    section = sections.select(F.col("source").alias("host"), F.col("lang").alias("section"),
-                              ((F.col("bad") + m * F.col("host_rate")) / (F.col("n") + m)).alias("rate"))
-    return stored(section.unionByName(hosts.select("host", F.lit("*").alias("section"), F.col("host_rate").alias("rate"))), "source_rates"), overall
+    sections = sections.select("of_host", "of_section", ((F.col("bad") + m * F.col("host_rate")) / (F.col("n") + m)).alias("rate"))
+    return stored(sections, "section_rates"), hosts, overall
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, host: str = "source", section: str = "lang") -> DataFrame:
     """One row per document: doc_id, text_evidence, source_rate, bad_probability, kept.
 
-    ``labels`` has distinct doc_id and a boolean ``bad``.
+    ``labels`` has distinct doc_id and a boolean ``bad``. ``host`` and
+    ``section`` name the columns that say where a document is from. For tables
+    with URLs these are the host and the beginning of the path; without, a
+    document's source stands for the host and its language for the path.
     """
     evidence = text_evidence(docs, labels)
-    rates, overall = source_rates(docs, labels)
-    own = docs.select("doc_id", "source", "lang", evidence(F.col("text")).alias("text_evidence"))
-    sections, hosts = rates.where("section IS NULL OR section != '*'"), rates.where("section = '*'")
-    hosts = hosts.select(F.col("host").alias("of"), F.col("rate").alias("host_rate"))
-    known = (own.join(sections, F.col("source").eqNullSafe(F.col("host")) & F.col("lang").eqNullSafe(F.col("section")), "left")
-             .join(hosts, F.col("source").eqNullSafe(F.col("of")), "left"))
+    sections, hosts, overall = source_rates(docs, labels, host, section)
+    own = docs.select("doc_id", F.col(host).alias("own_host"), F.col(section).alias("own_section"), evidence(F.col("text")).alias("text_evidence"))
+    known = (own.join(sections, F.col("own_host").eqNullSafe(F.col("of_host")) & F.col("own_section").eqNullSafe(F.col("of_section")), "left")
+             .join(hosts, F.col("own_host").eqNullSafe(F.col("host")), "left"))
     rate = F.coalesce("rate", "host_rate", F.lit(overall))
     odds = F.col("text_evidence") + F.log(rate / (1 - rate))
     bad = 1 / (1 + F.exp(-odds))

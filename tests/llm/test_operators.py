@@ -304,3 +304,21 @@ def test_quality_uses_text_and_source(spark, empty):
     assert len(got) == 402 and all(got[i].kept == (i % 4 > 0) for i in range(400)) and got[1001].kept
     assert got[0].source_rate > got[1001].source_rate > got[1].source_rate
     assert quality.classify(empty, labels).count() == 0 and quality.classify(docs, labels.limit(0)).count() == 402
+
+
+def test_quality_keeps_rows_whose_language_is_a_star(spark):
+    # Made-up documents; "*" is a language like any other.
+    docs = spark.createDataFrame([(i, prose(i, 30), "s", "*" if i % 2 else "en") for i in range(200)], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 3 == 0) for i in range(100)], "doc_id long, bad boolean")
+    assert quality.classify(docs, labels).count() == 200
+
+
+def test_decontamination_of_clashing_columns_and_very_many_hits(spark):
+    benchmark = spark.createDataFrame([(1, "hit"), (2, "a b c")], "item_id long, text string")
+    rows = [(1, "hit miss " * 3_000, 5, 6, None), (2, "fine", 5, 6, None), (3, "a b c hit a b", 5, 6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hit_id long, of_id long, spans string")
+    got = {r.doc_id: r for r in decontamination.contamination(docs, benchmark).collect()}
+    assert len(got[1].spans) == 3_000 and got[2].spans == [] and [tuple(s) for s in got[3].spans] == [(0, 4)] and got[3].items == ["1", "2"]
+    left = decontamination.drop_contaminated(docs, benchmark)
+    assert left.columns == docs.columns and [r.doc_id for r in left.collect()] == [2]
+    assert {r.doc_id: r.text for r in decontamination.cut_contaminated(docs, benchmark).collect()}[3].split() == ["a", "b"]
