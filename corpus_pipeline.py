@@ -33,8 +33,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; ``n_chars`` follows the text."""
+    """Documents without the passages that an earlier one has; ``n_chars``, if there, follows the text."""
     shorter = drop_repeated_substrings(docs)
+    if "n_chars" not in docs.columns:
+        return shorter
     length = F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(shorter.schema["n_chars"].dataType)
     return shorter.withColumn("n_chars", length)
 
