@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -112,11 +113,11 @@ class WordEncoder:
         starts[ends[ends < len(joined)]] = True
         bounds = np.append(np.flatnonzero(starts), len(joined))
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(joined)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
-        self.known.update((w, np.array(e.ids, "<u4").tobytes())
+        self.known.update((w, array("I", e.ids).tobytes())
                           for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
         ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
         _, offsets, data = ids.buffers()

@@ -197,7 +197,7 @@ class Units:
         starts[ends[:-1]] = True
         bounds = np.append(np.flatnonzero(starts), len(joined))
         units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)]).dictionary_encode()
-        distinct = units.dictionary.to_pylist()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [u for u in distinct if u not in self.number]
         for first in range(0, len(new), LEARNT_AT_ONCE):
             self.learn(new[first: first + LEARNT_AT_ONCE])
