@@ -22,6 +22,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ GROUP_ROWS = 5_000
 #: Bytes of texts tokenised together.
 CHUNK = 2_000_000
 SPACE, NEWLINE, APOSTROPHE = b" \n'"
-PIECES = "doc_id long, copy long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 def byte_kinds() -> np.ndarray:
@@ -125,8 +126,8 @@ class WordEncoder:
         return [data[a:b].to_pybytes() for a, b in zip(at, at[1:])]
 
 
-def cut(vocabulary, capacity: int):
-    """Tokenise documents and cut those over ``capacity`` ids."""
+def cut(vocabulary, capacity: int, with_ids: bool):
+    """Tokenise documents and cut those over ``capacity`` ids; ``ids`` is null unless wanted."""
 
     def run(batches):
         encoder = WordEncoder(vocabulary)
@@ -145,10 +146,12 @@ def cut(vocabulary, capacity: int):
                     n = len(data) // 4
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
                     starts = [0, *ends[:-1]]
-                    rows += [(doc, copy, i, a, b - a, data[4 * a: 4 * b]) for i, (a, b) in enumerate(zip(starts, ends))]
+                    for i, (a, b) in enumerate(zip(starts, ends)):
+                        part = data[4 * a: 4 * b]
+                        rows.append((doc, copy, i, a, b - a, crc32(part), part if with_ids else None))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["doc_id", "copy", "piece", "start", "length", "ids"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                    ["doc_id", "copy", "piece", "start", "length", "ids_crc32", "ids"])
                 first = last
     return run
 
@@ -297,7 +300,7 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY, with_i
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = f.read()
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("copy"), "text")
-    pieces = texts.mapInArrow(cut(vocabulary, capacity), PIECES).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = texts.mapInArrow(cut(vocabulary, capacity, with_ids), PIECES)
     pieces = stored(pieces if with_ids else pieces.drop("ids"), "token_pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():   # at most one row for each length

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import binascii
 import hashlib
 import itertools
 import math
@@ -191,6 +192,9 @@ def test_packed_pieces_fill_sequences_and_restore_the_ids(docs, rows, empty):
     assert Counter(whole) == want
     ordered = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id").length
     assert ordered.sum().max() <= 2048 and (ordered.cumsum() - pieces.length == pieces.offset).all()
+    assert (pieces.ids_crc32 == [binascii.crc32(i) for i in pieces.ids]).all()
+    plan = packing.pack(docs, VOCABULARY, with_ids=False)
+    assert "ids" not in plan.columns and sorted(r.ids_crc32 for r in plan.collect()) == sorted(pieces.ids_crc32)
     assert packing.pack(empty, VOCABULARY).count() == 0
 
 
