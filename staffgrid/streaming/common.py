@@ -54,5 +54,7 @@ def read_batches(spark: SparkSession, sink_dir: str, schema: T.StructType) -> Da
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(sink_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
