@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgrid.operators import attendance, clean, daysheet
+from staffgrid.operators import attendance, clean, daysheet, pseudonyms
 from staffgrid.operators.tables import apply_in_passes
 from staffgrid.plans.attendance import punch_days
 from staffgrid.plans.common import tables
@@ -36,3 +36,20 @@ def publish_clean_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(rows.filter("reason IS NULL").select("clean.*"), f"{target}/{name}.parquet", None)
         write_table(rows.filter("reason IS NOT NULL").selectExpr("row.*", "reason AS quarantine_reason"), f"{target}/quarantine/{name}.parquet", None)
     return clean.fates(judged)
+
+
+def publish_pseudonymised_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six core tables without anything that names a person, and return the persons in them.
+
+    The key to the pseudonyms goes to a folder of its own, which must stay private.
+    """
+    key = write_table(pseudonyms.secret_key(spark), new_location(spark, "pseudonym_key"), None)
+    target = new_location(spark, "pseudonymised_copy")
+    copy = {}
+    for name, table in zip(clean.ORDER, tables(spark, tables_dir, *clean.ORDER)):
+        rows = pseudonyms.pseudonymised(table, key)
+        if name == "employees":
+            # Rows in the order of the real ids would give those away.
+            rows = rows.repartitionByRange("person_id").sortWithinPartitions("person_id")
+        copy[name] = write_table(rows, f"{target}/{name}.parquet", None)
+    return pseudonyms.persons(*(copy[n] for n in ("employees", "schedules", "attendance", "leaves")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgrid.operators import leaves
+from staffgrid.operators import cover, leaves
 from staffgrid.plans.common import publish, tables
 
 
@@ -47,3 +47,8 @@ def decide_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leave_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each queued leave would cost: planned days, overlapping leaves, colleagues already away."""
     return leaves.leave_impact(*tables(spark, tables_dir, "leaves", "employees", "schedules"))
+
+
+def cover_leave_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A free colleague, if there is one, for every planned day that falls into approved leave."""
+    return cover.cover_leave_gaps(*tables(spark, tables_dir, "schedules", "leaves", "employees"))
