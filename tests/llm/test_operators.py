@@ -270,6 +270,41 @@ def test_url_rules_curated_and_mined(spark):
     assert urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), none).where("verdict = 'block'").count() == 1
 
 
+def test_url_mining_ends_on_long_repeated_templates(spark):
+    # Made-up labels: copies of one bad URL with many path words.
+    words = [f"w{i}" for i in range(40)]
+    labelled = spark.createDataFrame([("http://x.bad.com/" + "/".join(words), True)] * 25 + [("http://x.good.com/w1", False)] * 25, "url string, bad boolean")
+    pages = [(1, "http://y.bad.com/w1"), (2, "http://x.good.com/w1"), (3, "http://new.com/w7/w8"), (4, "http://new.com/w")]
+    got = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), labelled)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
+@pytest.mark.parametrize("n", [1_000, 100_000])
+def test_a_bad_host_is_blocked_among_few_and_many_labels(spark, n):
+    i = F.col("id")
+    labelled = spark.range(n).select(F.when(i < 100, F.concat(F.lit("http://spam.com/p"), i)).otherwise(F.concat(F.lit("http://h"), i % 50, F.lit(".com/p"), i)).alias("url"),
+                                     (i < 100).alias("bad"))
+    rules = urls.mine_rules(labelled).collect()
+    assert sorted(r.tokens for r in rules) == [["host:com", "host:spam"], ["host:spam"]]
+
+
+def test_mined_url_rules_equal_all_combinations(spark):
+    # Made-up URLs over few tokens, short enough to be one basket each.
+    pick = random.Random(8)
+    rows = [(f"http://{pick.choice('ab')}.{pick.choice('cd')}/{pick.choice('efg')}/{pick.choice('hi')}", pick.random() < .5) for _ in range(300)]
+    rows = [(u, bad or "a.c/e" in u) for u, bad in rows]
+    tokens = lambda u: {f"host:{t}" for t in u.split("/")[2].split(".")} | {f"path:{t}" for t in u.split("/")[3:]}
+    seen, wrong = Counter(), Counter()
+    for u, bad in rows:
+        for k in range(1, 5):
+            for c in itertools.combinations(sorted(tokens(u)), k):
+                seen[c] += 1
+                wrong[c] += bad
+    want = {c for c in seen if wrong[c] >= 5 and wrong[c] >= .8 * seen[c]}
+    got = urls.mine_rules(spark.createDataFrame(rows, "url string, bad boolean"), min_pages=5).collect()
+    assert want and len(got) == len(want) and {tuple(r.tokens) for r in got} == want
+
+
 def test_chat_roles_are_recovered_across_segments(spark, monkeypatch):
     # Made-up turns: users ask shortly, assistants answer at length.
     monkeypatch.setattr(chat, "SEGMENT", 4)
