@@ -1,9 +1,10 @@
 """Benchmark decontamination: find test passages in training documents.
 
 A benchmark item gives one window for each run of ten consecutive words; an
-item of fewer words is one window. The windows are a hash set, which goes to
-every task when it is small, and each document's word windows are looked up in
-it during the scan. A hit counts only when the words themselves are equal.
+item of fewer words is one window. The windows are a hash set that goes to every
+task, and each document's word windows are looked up in it during the scan. A
+set too large to send goes in parts of bounded size, each with a scan of its
+own. A hit counts only when the words themselves are equal.
 Everything runs in the JVM, and only hits and one row per document are shuffled.
 
 A null or empty text has no words and is clean; so is every document when the
@@ -13,13 +14,17 @@ are null. An item without an id marks words but isn't listed.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffgrid.llm.shared import stored
 from staffgrid.llm.words import BREAKS, places, words
 
 WINDOW = 10
-#: Windows that may be sent to every task, about 200 bytes each. More are joined by a shuffle.
+#: Windows that are sent to every task at once, about 200 bytes each.
 BROADCAST_WINDOWS = 500_000
 
 
@@ -45,8 +50,9 @@ def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
     """
     windows = benchmark_windows(benchmark, window)
     sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}   # at most ``window`` rows
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    parts = max(1, math.ceil(sum(sizes.values()) / BROADCAST_WINDOWS))
+    if parts > 1:
+        docs, windows = stored(docs, "document_words"), stored(windows, "benchmark_windows")
     at = F.col("at")
     lengths = F.array(*(F.struct(F.lit(n).alias("n"), window_hash(F.col("words"), at, n).alias("h")) for n in sorted(sizes) or [window]))
     scanned = docs.withColumn("at", F.explode_outer(places(F.col("words"))))
@@ -56,8 +62,11 @@ def hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
         only = next(iter(sizes), window)
         scanned = scanned.withColumns({"n": F.lit(only), "h": window_hash(F.col("words"), at, only)})
     equal = F.slice("words", F.coalesce(at, F.lit(0)) + 1, F.col("n")) == F.col("window")
-    found = scanned.join(windows, (F.col("n") == F.col("length")) & (F.col("h") == F.col("hash")) & equal, "left")
-    return found.where(F.col("length").isNotNull() | (F.coalesce(at, F.lit(0)) == 0)).drop("n", "h", "hash", "window")
+    same = (F.col("n") == F.col("length")) & (F.col("h") == F.col("hash")) & equal
+    part = lambda i: F.broadcast(windows.where(F.pmod("hash", F.lit(parts)) == i) if parts > 1 else windows)
+    # The first part also keeps documents without a hit.
+    found = scanned.join(part(0), same, "left").where(F.col("length").isNotNull() | (F.coalesce(at, F.lit(0)) == 0))
+    return reduce(DataFrame.union, (scanned.join(part(i), same) for i in range(1, parts)), found).drop("n", "h", "hash", "window")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

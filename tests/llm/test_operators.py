@@ -352,6 +352,13 @@ def test_quality_keeps_rows_whose_language_is_a_star(spark):
     assert quality.classify(docs, labels).count() == 200
 
 
+def test_a_benchmark_sent_in_parts_gives_the_same_hits(docs, benchmark, monkeypatch):
+    found = lambda: sorted(map(repr, decontamination.contamination(docs, benchmark).collect()))
+    whole = found()
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", decontamination.benchmark_windows(benchmark).count() // 3)
+    assert found() == whole
+
+
 def test_decontamination_of_clashing_columns_and_very_many_hits(spark):
     benchmark = spark.createDataFrame([(1, "hit"), (2, "a b c")], "item_id long, text string")
     rows = [(1, "hit miss " * 3_000, 5, 6, None), (2, "fine", 5, 6, None), (3, "a b c hit a b", 5, 6, None)]
