@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staffgrid.operators.leaves import leave_days
 from staffgrid.skew import join_per_key
+from staffgrid.workspace import checkpointed
 
 DAY = ["employee_id", "work_date"]
 TEAM_DAY = ["department_id", "work_date"]
@@ -45,21 +46,21 @@ def cover_leave_gaps(schedules: DataFrame, leaves: DataFrame, employees: DataFra
     planned = schedules.select(*DAY).distinct()
     first, last = (schedules.agg(f("work_date")).scalar() for f in (F.min, F.max))
     away = leave_days(leaves, first, last)
-    gaps = join_per_key(planned.join(away, DAY, "left_semi"), staff, ["employee_id"], "inner").select(*DAY, "department_id")
-    open_gaps = numbered(gaps.filter(F.col("department_id").isNotNull()), TEAM_DAY, ["employee_id"])
+    gaps = checkpointed(join_per_key(planned.join(away, DAY, "left_semi"), staff, ["employee_id"], "inner").select(*DAY, "department_id"))
+    open_gaps = gaps.filter(F.col("department_id").isNotNull())
 
-    busy = planned.union(away).distinct()
+    busy = checkpointed(planned.union(away).distinct())
     # One member is asked for each busy colleague and one more for each gap.
     asks = (join_per_key(busy.withColumn("gap", F.lit(0)), staff, ["employee_id"], "inner")
             .join(open_gaps.select(*TEAM_DAY).distinct(), TEAM_DAY, "left_semi")
             .select(*TEAM_DAY, "employee_id", "gap").union(open_gaps.select(*TEAM_DAY, "employee_id", F.lit(1))))
-    members = numbered(staff.filter(F.col("department_id").isNotNull()), ["department_id"], ["employee_id"])
+    members = checkpointed(numbered(staff.filter(F.col("department_id").isNotNull()), ["department_id"], ["employee_id"]))
     sizes = members.groupBy("department_id").agg(F.count("*").alias("size"))
     turn = F.pmod(F.col("number") + F.pmod(F.xxhash64("work_date"), F.col("size")), F.col("size"))
     asked = (join_per_key(numbered(asks, TEAM_DAY, ["employee_id", "gap"]), sizes, ["department_id"], "inner")
              .filter(F.col("number") < F.col("size")).select(*TEAM_DAY, turn.alias("number"))
              .join(members, ["department_id", "number"]).select(*TEAM_DAY, "employee_id"))
-    free = numbered(asked.join(busy, DAY, "left_anti"), TEAM_DAY, ["employee_id"]).withColumnRenamed("employee_id", "stand_in_id")
-    filled = open_gaps.join(free, [*TEAM_DAY, "number"], "left").select(*DAY, "department_id", "stand_in_id")
+    free = numbered(checkpointed(asked.join(busy, DAY, "left_anti")), TEAM_DAY, ["employee_id"]).withColumnRenamed("employee_id", "stand_in_id")
+    filled = numbered(open_gaps, TEAM_DAY, ["employee_id"]).join(free, [*TEAM_DAY, "number"], "left").select(*DAY, "department_id", "stand_in_id")
     nobody = gaps.filter(F.col("department_id").isNull()).withColumn("stand_in_id", F.lit(None).cast("bigint"))
     return filled.unionByName(nobody)
