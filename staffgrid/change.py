@@ -60,6 +60,22 @@ def settle_latest(requests: DataFrame, target: str, verdict: str = "verdict",
     return joined.withColumn("outcome", outcome).drop("_win_seq")
 
 
+def settle_known(requests: DataFrame, stored: DataFrame, target: str, refusal: Column | None = None) -> DataFrame:
+    """Outcomes of requests whose target must be stored, the largest seq winning.
+
+    ``stored`` has one row per value of ``target``; its other columns are added.
+    Requests on other targets are 'not_found', and those with a ``refusal`` get
+    that. What a target decides is gathered first, so that requests meet it in
+    one join; a second join on the same key would keep a hot one in one task.
+    """
+    refused = F.lit(None).cast("string") if refusal is None else refusal
+    asked = requests.groupBy(target).agg(F.max(F.when(refused.isNull(), F.col("seq"))).alias("_win_seq"))
+    joined = join_per_key(requests, asked.join(stored.withColumn("_stored", F.lit(True)), target), [target])
+    outcome = (F.when(F.col("_stored").isNull(), "not_found").when(refused.isNotNull(), refused)
+               .when(F.col("seq") == F.col("_win_seq"), "applied").otherwise("superseded"))
+    return joined.withColumn("outcome", outcome).drop("_stored", "_win_seq")
+
+
 def settle_earliest(requests: DataFrame, target: str, seq: str = "seq") -> DataFrame:
     """Mark, per target, the smallest-seq request as tried (column ``tried``)."""
     first = requests.groupBy(F.col(target).alias("_t")).agg(F.min(seq).alias("_first_seq"))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from staffgrid.change import Change, next_ids
 from staffgrid.functions.clock import ts_hhmm
 from staffgrid.schema import ATTENDANCE
+from staffgrid.skew import join_per_key
+from staffgrid.workspace import checkpointed
 
 DAY = ["employee_id", "work_date"]
 ATTENDANCE_COLUMNS = ATTENDANCE.columns
@@ -52,10 +54,6 @@ def punch_days(used: DataFrame) -> DataFrame:
         F.min("seq").alias("min_seq"))
 
 
-def _marked(attendance: DataFrame) -> DataFrame:
-    return attendance.select(*ATTENDANCE_COLUMNS).withColumn("_stored", F.lit(True))
-
-
 def check_in(attendance: DataFrame, punches: DataFrame) -> Change:
     """Apply check-in punches: fill or create each day's record, mark it Present.
 
@@ -68,9 +66,13 @@ def check_in(attendance: DataFrame, punches: DataFrame) -> Change:
     return check_in_days(attendance, punch_days(usable_punches(punches, ("in",))))
 
 
-def stored_days(attendance: DataFrame) -> DataFrame:
-    """The employee-days that hold at least one stored record, once each."""
-    return attendance.select(*DAY).distinct().withColumn("_stored", F.lit(True))
+def with_stored(days: DataFrame, attendance: DataFrame) -> DataFrame:
+    """``days`` with ``stored``: whether attendance holds a record of that employee-day.
+
+    Kept once, since both the new rows and the outcomes of a fold come from it.
+    """
+    held = attendance.select(*DAY).distinct().withColumn("stored", F.lit(True))
+    return checkpointed(join_per_key(days, held, DAY).withColumn("stored", F.col("stored").isNotNull()))
 
 
 def check_in_days(attendance: DataFrame, days: DataFrame) -> Change:
@@ -78,23 +80,20 @@ def check_in_days(attendance: DataFrame, days: DataFrame) -> Change:
 
     Stored rows meet their day's punches in a left join, whose skewed
     partitions adaptive execution can split (a day may hold a huge group of
-    identical copies); days without a stored row come from the punch days
-    joined with the de-duplicated stored days.
+    identical copies); days without a stored row come from :func:`with_stored`.
     """
-    days = days.select(*DAY, "first_in", "min_seq")
+    days = with_stored(days.select(*DAY, "first_in", "min_seq"), attendance)
     hit = F.col("first_in").isNotNull()
-    kept = _marked(attendance).join(days.drop("min_seq"), DAY, "left").select(
+    kept = join_per_key(attendance, days.select(*DAY, "first_in"), DAY).select(
         "attendance_id", *DAY,
         F.coalesce("check_in", "first_in.ts").alias("check_in"), "check_out",
         F.when(hit, F.lit("Present")).otherwise(F.col("status")).alias("status"))
-    day_state = days.join(stored_days(attendance), DAY, "left")
     new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
-    added = (day_state.filter(F.col("_stored").isNull() & hit)
+    added = (days.filter(~F.col("stored") & hit)
              .select(new_id.alias("attendance_id"), *DAY, F.col("first_in.ts").alias("check_in"),
                      F.lit(None).cast("timestamp_ntz").alias("check_out"),
                      F.lit("Present").alias("status")))
-    outcomes = day_state.select(*DAY, F.when(F.col("_stored"), "updated").otherwise("inserted")
-                                .alias("outcome"))
+    outcomes = days.select(*DAY, F.when(F.col("stored"), "updated").otherwise("inserted").alias("outcome"))
     return Change(kept.unionByName(added).select(*ATTENDANCE_COLUMNS), outcomes)
 
 
@@ -110,13 +109,12 @@ def check_out(attendance: DataFrame, punches: DataFrame) -> Change:
 def check_out_days(attendance: DataFrame, days: DataFrame) -> Change:
     """:func:`check_out` from the per-day aggregate of the out-punches."""
     days = days.select(*DAY, "last_out")
-    table = (_marked(attendance).join(days, DAY, "left")
+    table = (join_per_key(attendance, days, DAY)
              .withColumn("check_out", F.when(F.col("last_out").isNotNull(), F.col("last_out.ts"))
                          .otherwise(F.col("check_out")))
              .select(*ATTENDANCE_COLUMNS))
-    outcomes = (days.join(stored_days(attendance), DAY, "left")
-                .select(*DAY, F.when(F.col("_stored"), "updated").otherwise("no_row")
-                        .alias("outcome")))
+    outcomes = with_stored(days.select(*DAY), attendance).select(
+        *DAY, F.when(F.col("stored"), "updated").otherwise("no_row").alias("outcome"))
     return Change(table, outcomes)
 
 
@@ -156,25 +154,23 @@ def apply_punches(attendance: DataFrame, punches: DataFrame) -> Change:
 def fold_punch_days(attendance: DataFrame, days: DataFrame) -> Change:
     """:func:`apply_punches` from the per-day aggregate of the punch log.
 
-    As in :func:`check_in_days`: a left join for the stored rows, and the
-    de-duplicated stored days to find the days that need a new row, so no
-    full outer join (which adaptive execution cannot split) is needed.
+    As in :func:`check_in_days`: a left join for the stored rows, and
+    :func:`with_stored` to find the days that need a new row, so no full outer
+    join (which adaptive execution cannot split) is needed.
     """
-    days = days.select(*DAY, "first_in", "last_out", "min_seq")
-    kept = _marked(attendance).join(days.drop("min_seq"), DAY, "left").select(
+    days = with_stored(days.select(*DAY, "first_in", "last_out", "min_seq"), attendance)
+    kept = join_per_key(attendance, days.select(*DAY, "first_in", "last_out"), DAY).select(
         "attendance_id", *DAY,
         *fold_day(True, F.col("first_in"), F.col("last_out"),
                   F.col("check_in"), F.col("check_out"), F.col("status")))
-    day_state = days.join(stored_days(attendance), DAY, "left")
     new_id = next_ids(attendance, "attendance_id", days, seq="min_seq", row_seq="first_in.seq")
-    fresh = F.col("_stored").isNull()
-    added = (day_state.filter(fresh & F.col("first_in").isNotNull())
+    added = (days.filter(~F.col("stored") & F.col("first_in").isNotNull())
              .select(new_id.alias("attendance_id"), *DAY,
                      *fold_day(False, F.col("first_in"), F.col("last_out"),
                                F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("timestamp_ntz"),
                                F.lit(None).cast("string"))))
-    outcomes = day_state.select(
-        *DAY, F.when(~fresh, "updated").when(F.col("first_in").isNotNull(), "inserted")
+    outcomes = days.select(
+        *DAY, F.when(F.col("stored"), "updated").when(F.col("first_in").isNotNull(), "inserted")
         .otherwise("no_row").alias("outcome"))
     return Change(kept.unionByName(added).select(*ATTENDANCE_COLUMNS), outcomes)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgrid.change import Change, next_ids, settle_latest
+from staffgrid.change import Change, next_ids, settle_known
 from staffgrid.functions.clock import parse_break_text, parse_time_text, tod_hhmmss
 from staffgrid.functions.text import cut, is_empty, utrim
 from staffgrid.operators.schedules import newest_schedule_rows
@@ -83,13 +83,9 @@ def update_shifts(shifts: DataFrame, admin_actions: DataFrame) -> Change:
     parseable), applied or superseded. A blank name is stored as ''.
     """
     req = _typed_form(_actions(admin_actions, "update_shift"))
-    known = shifts.select(F.col("shift_id").alias("_known")).distinct()
-    req = req.join(known, req["shift_id"] == known["_known"], "left")
     bad = (F.col("start_time").isNull() | F.col("end_time").isNull()
            | F.col("break_minutes").isNull())
-    req = req.withColumn("verdict", F.when(F.col("_known").isNull(), "not_found")
-                         .when(bad, "bad_format").otherwise("valid"))
-    settled = settle_latest(req, "shift_id")
+    settled = settle_known(req, shifts.select("shift_id").distinct(), "shift_id", F.when(bad, "bad_format"))
     winners = (settled.filter(F.col("outcome") == "applied")
                .select("shift_id",
                        F.coalesce("name", F.lit("")).alias("u_name"),
@@ -109,10 +105,7 @@ def update_shifts(shifts: DataFrame, admin_actions: DataFrame) -> Change:
 def delete_shifts(shifts: DataFrame, admin_actions: DataFrame) -> Change:
     """Delete templates by id, even when schedules still use them."""
     req = _actions(admin_actions, "delete_shift").select("seq", "shift_id")
-    known = shifts.select(F.col("shift_id").alias("_known")).distinct()
-    req = (req.join(known, req["shift_id"] == known["_known"], "left")
-           .withColumn("verdict", F.when(F.col("_known").isNull(), "not_found").otherwise("valid")))
-    settled = settle_latest(req, "shift_id")
+    settled = settle_known(req, shifts.select("shift_id").distinct(), "shift_id")
     gone = settled.filter(F.col("outcome") == "applied").select("shift_id")
     table = shifts.join(gone, "shift_id", "left_anti").select(*SHIFT_COLUMNS)
     return Change(table, settled.select("seq", "outcome", "shift_id"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgrid.change import Change, next_ids, settle_latest
+from staffgrid.change import Change, next_ids, settle_known, settle_latest
 from staffgrid.functions.credentials import DEFAULT_ITERATIONS, pbkdf2_encode, spread
 from staffgrid.functions.text import cut, form_login_key, is_admin_role, is_blank, login_key, utrim
 from staffgrid.schema import EMPLOYEES
@@ -120,14 +120,11 @@ def register_employees(employees: DataFrame, registrations: DataFrame,
     mismatch = ~F.coalesce(F.col("confirm") == F.col("password"), F.lit(False))
     req = req.withColumn("check", F.when(missing, "missing_field")
                          .when(mismatch, "password_mismatch").otherwise("ok"))
-    stored = employees.select(login_key("login").alias("login_key")).distinct() \
-        .withColumn("_stored", F.lit(True))
-    first_ok = (req.filter(F.col("check") == "ok").groupBy("login_key")
-                .agg(F.min("seq").alias("_first")))
-    req = req.join(stored, "login_key", "left").join(first_ok, "login_key", "left")
+    first_free = (req.filter(F.col("check") == "ok").groupBy("login_key").agg(F.min("seq").alias("_first"))
+                  .join(employees.select(login_key("login").alias("login_key")), "login_key", "left_anti"))
+    req = join_per_key(req, first_free, ["login_key"])
     outcome = (F.when(F.col("check") != "ok", F.col("check"))
-               .when(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_first")), "login_taken")
-               .otherwise("applied"))
+               .when(F.col("seq") == F.col("_first"), "applied").otherwise("login_taken"))
     req = req.withColumn("outcome", outcome)
     req = req.withColumn("new_id", F.when(F.col("outcome") == "applied",
                                           next_ids(employees, "employee_id", registrations)))
@@ -211,14 +208,11 @@ def reset_credentials_by_login(employees: DataFrame, admin_actions: DataFrame) -
            .select("seq", "password_hash", login_key("login").alias("login_key")))
     holders = (employees.groupBy(login_key("login").alias("login_key"))
                .agg(F.count(F.lit(1)).alias("_holders")))
-    req = (req.join(holders, "login_key", "left")
-           .withColumn("verdict", F.when(F.col("_holders").isNull(), "not_found").otherwise("valid")))
-    settled = settle_latest(req, "login_key")
+    settled = settle_known(req, holders, "login_key")
     new_values = (settled.filter(F.col("outcome") == "applied")
                   .select("login_key", F.col("password_hash").alias("_new_hash"),
                           F.lit(True).alias("_hit")))
-    table = (employees.withColumn("login_key", login_key("login"))
-             .join(new_values, "login_key", "left")
+    table = (join_per_key(employees.withColumn("login_key", login_key("login")), new_values, ["login_key"])
              .withColumn("password_hash",
                          F.when(F.col("_hit"), F.col("_new_hash")).otherwise(F.col("password_hash")))
              .select(*EMPLOYEE_COLUMNS))
