@@ -1,18 +1,20 @@
 """Language-model scoring with a weighted backoff automaton.
 
-The model is a word bigram model smoothed toward word frequencies. As an
-automaton, each known word is a state. From state ``u`` an arc for every word
-``w`` seen after it has weight ``log P(w | u)``; any other word takes the
-failure arc, at the price of the mass ``u`` leaves to unseen words, to the root
-state, whose arcs are the word frequencies. A text is read once from left to
-right: the state is the word just read, and the arc weights add up.
-
-The model is as large as the corpus, so no machine holds it. Documents are
-dealt to blocks of bounded size. Each block lists its distinct n-grams in
-order, with their training counts, and sends each key range to the task that
-sums it; the answer is the list of totals in the same order. A block then has
-the part of the automaton that its own texts can reach. A frequent n-gram is
-one entry per block, however often it occurs.
+The states are the n-grams of one and two words, and a root. From state ``uv``
+an arc for every word ``w`` seen after it has weight ``log P(w | uv)``. Any
+other word takes the failure arc to state ``v``, at the price of the mass that
+``uv`` leaves to unseen words, from there perhaps the next one to the root,
+whose arcs are the word frequencies. Each probability is smoothed toward that of
+the next shorter state. A text is read once from left to right: the state is
+the two words just read, and the weights of the arcs taken add up.
+
+The model is as large as the corpus, so no machine holds it. Texts are read into
+blocks of bounded size; a long text continues in several pieces, each of which
+carries the two words before it. Each block lists its distinct n-grams in order,
+with their training counts, and sends each key range to the task that sums it;
+the answer is the list of totals in the same order. A block then has the part of
+the automaton that its own texts can reach. A frequent n-gram is one entry per
+block, however often it occurs.
 
 Words are lower-cased (A-Z) runs of anything but white space; an end token
 closes each text. Null and blank texts hold the end token alone. Repeated rows
@@ -22,6 +24,8 @@ count, and are scored, once each. A row with a null id takes part in training.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +33,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffgrid.llm.shared import ship, stored
+from staffgrid.llm.shared import packed, ship, stored, unpacked
 
 ship(__name__)
 
-#: Bytes of text in a block. Long texts are not split, so one may exceed it.
+#: Bytes of text in a block, and in a piece of a longer text.
 BLOCK_BYTES = 8_000_000
 #: Virtual observations that each state gives to its failure arc.
 STRENGTH = 20.0
 END = np.uint64(xxhash.xxh64_intdigest(b" end"))
+#: Stands before the first word's state, where there is no state of two words yet.
+NOTHING = np.uint64(xxhash.xxh64_intdigest(b" nothing"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-          "base_score double, score double")
+ORDERS = (0, 1, 2)
+BLOCK = "row array<long>, doc_id array<long>, held_out array<boolean>, tokens binary"
+SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def held_out(doc_id: Column) -> Column:
@@ -48,89 +55,113 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
+def pieces(text: str | None) -> Iterator[np.ndarray]:
+    """The tokens of a text in parts of bounded size, each after the two tokens before it."""
+    data = (text or "").encode("utf-8", "replace").lower()
+    before, start = np.array([NOTHING, END]), 0
+    while start is not None:
+        cut = re.compile(rb"[ \t-\r]").search(data, start + BLOCK_BYTES)
+        words = data[start:cut.start() if cut else None].split()
+        tokens = np.r_[before, np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))]
+        yield tokens if cut else np.r_[tokens, END]
+        before, start = tokens[-2:], cut.start() if cut else None
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as blocks of tokens, one row each."""
+    def block() -> pa.RecordBatch:
+        words, word = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
+        tokens = packed(words=words, word=word.astype(np.int32), lengths=np.array([len(p[3]) for p in parts]))
+        rows, ids, held, _ = zip(*parts)
+        return pa.RecordBatch.from_arrays([pa.array([list(rows)], pa.list_(pa.int64())), pa.array([list(ids)], pa.list_(pa.int64())),
+                                           pa.array([list(held)], pa.list_(pa.bool_())), pa.array([tokens], pa.binary())],
+                                          ["row", "doc_id", "held_out", "tokens"])
+    parts, size = [], 0
+    for batch in batches:
+        for row, doc_id, held, text in zip(*(batch.column(c) for c in ("row", "doc_id", "held_out", "text"))):
+            for tokens in pieces(text.as_py()):
+                parts.append((row.as_py(), doc_id.as_py(), held.as_py(), tokens))
+                size += 8 * len(tokens)
+                if size >= BLOCK_BYTES:
+                    yield block()
+                    parts, size = [], 0
+    if parts:
+        yield block()
+
+
 class Grams:
-    """The n-grams of one block: distinct keys in order, and each token's place among them."""
-
-    def __init__(self, texts: list[str | None]):
-        tokens = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-        self.lengths = np.fromiter((len(t) + 1 for t in tokens), np.int64, len(tokens))
-        keys = np.full(self.lengths.sum(), END)
-        ends = np.cumsum(self.lengths) - 1
-        inner = np.ones(len(keys), bool)
-        inner[ends] = False
-        keys[inner] = np.fromiter((xxhash.xxh64_intdigest(w) for t in tokens for w in t), np.uint64, len(keys) - len(tokens))
-        # The end token also is the state in which the next text begins.
-        states = np.r_[END, keys[:-1]]
-        words, self.word = np.unique(keys, return_inverse=True)
-        pairs, self.pair = np.unique((states ^ (states >> np.uint64(29))) * MIX + keys, return_inverse=True)
-        self.keys = (words, pairs)
-        self.state = np.r_[np.searchsorted(words, END), self.word[:-1]]
+    """The n-grams that end at each token of a block: distinct keys in order, and each token's place among them."""
+
+    def __init__(self, tokens: bytes):
+        block = unpacked(tokens)
+        self.lengths = block["lengths"] - 2
+        starts = np.cumsum(block["lengths"]) - block["lengths"]
+        self.own = np.ones(len(block["word"]), bool)              # the two tokens before a piece only tell its state
+        self.own[starts] = self.own[starts + 1] = False
+        last = block["words"][block["word"]]
+        self.begins = np.r_[False, False, last[:-2] == NOTHING]
+        self.keys, self.at, gram = [block["words"]], [block["word"]], last
+        for _ in ORDERS[1:]:
+            state = np.r_[NOTHING, gram[:-1]]
+            gram = (state ^ (state >> np.uint64(29))) * MIX + last
+            keys, at = np.unique(gram, return_inverse=True)
+            self.keys.append(keys)
+            self.at.append(at)
 
 
 def ask(range_bits: int):
     """A block's training counts, one row for each order and key range."""
     bounds = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits) if range_bits else np.zeros(1, np.uint64)
 
-    def run(table: pa.Table) -> pa.Table:
-        grams = Grams(table.column("text").to_pylist())
-        learnt = np.repeat(~np.array(table.column("held_out").to_pylist(), bool), grams.lengths)
-        rows = []
-        for order, (keys, at) in enumerate(zip(grams.keys, (grams.word, grams.pair))):
-            counts = np.bincount(at, learnt, len(keys)).astype(np.int64)
-            cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
-            rows += [(r, order, keys[a:b].tobytes(), counts[a:b].tobytes())
-                     for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        ranges, orders, keys, counts = zip(*rows)
-        block = table.column("block")[0].as_py()
-        return pa.table({"range": ranges, "block": [block] * len(rows), "order": orders,
-                         "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, held, tokens in ((b, h.as_py(), t.as_py()) for batch in batches for b, h, t in zip(*(batch.column(c) for c in ("block", "held_out", "tokens")))):
+            grams = Grams(tokens)
+            learnt = grams.own & ~np.repeat(np.array(held, bool), grams.lengths + 2)
+            rows = []
+            for order in ORDERS:
+                keys, counted = grams.keys[order], learnt & ~grams.begins if order == 2 else learnt
+                counts = np.bincount(grams.at[order], counted, len(keys)).astype(np.int64)
+                cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
+                rows += [(r, order, keys[a:b].tobytes(), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            ranges, orders, keys, counts = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array([block.as_py()] * len(rows), pa.int64()), pa.array(orders, pa.int64()),
+                                              pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["range", "block", "order", "keys", "counts"])
     return run
 
 
 def total(table: pa.Table) -> pa.Table:
-    """Sum one key range over all blocks and answer each block in its own order."""
-    rows = table.select(["range", "block", "order", "keys", "counts"]).to_pylist()
-    out = []
-    for order in (0, 1):
-        asked = [r for r in rows if r["order"] == order]
-        if not asked:
-            continue
-        keys = np.frombuffer(b"".join(r["keys"] for r in asked), np.uint64)
-        counts = np.frombuffer(b"".join(r["counts"] for r in asked), np.int64)
-        _, at = np.unique(keys, return_inverse=True)
-        sums = np.bincount(at, counts).astype(np.int64)
-        seen, tokens, answers, start = int((sums > 0).sum()), int(sums.sum()), sums[at], 0
-        for i, r in enumerate(asked):
-            end = start + len(r["keys"]) // 8
-            # The range's own totals go with its first answer.
-            first = order == 0 and i == 0
-            out.append((r["block"], r["range"], order, answers[start:end].tobytes(), seen * first, tokens * first))
-            start = end
-    block, range_, orders, totals, seen, tokens = zip(*out)
-    return pa.table({"block": block, "range": range_, "order": orders, "totals": pa.array(totals, pa.binary()),
-                     "types": seen, "tokens": tokens})
+    """Sum one key range of one order over all blocks and answer each block in its own order."""
+    asked = table.select(["range", "block", "order", "keys", "counts"]).to_pylist()
+    keys = np.frombuffer(b"".join(r["keys"] for r in asked), np.uint64)
+    counts = np.frombuffer(b"".join(r["counts"] for r in asked), np.int64)
+    _, at = np.unique(keys, return_inverse=True)
+    sums = np.bincount(at, counts).astype(np.int64)
+    ends = np.cumsum([len(r["keys"]) // 8 for r in asked])
+    answers = [a.tobytes() for a in np.split(sums[at], ends[:-1])]
+    # The range's own totals go with its first answer.
+    first = np.arange(len(asked)) == 0
+    words = first & (asked[0]["order"] == 0)
+    return pa.table({"block": [r["block"] for r in asked], "range": [r["range"] for r in asked], "order": [r["order"] for r in asked],
+                     "totals": pa.array(answers, pa.binary()), "types": words * int((sums > 0).sum()), "tokens": words * int(sums.sum())})
 
 
 def traverse(tokens: int, types: int, strength: float):
     """Read each text of a block through its part of the automaton."""
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        if not docs.num_rows:
-            return pa.table({f.split()[0]: [] for f in SCORES.split(", ")})
-        grams = Grams(docs.column("text").to_pylist())
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        grams = Grams(blocks.column("tokens")[0].as_py())
         rows = sorted(answers.select(["order", "range", "totals"]).to_pylist(), key=lambda r: (r["order"], r["range"]))
-        word_counts, pair_counts = (np.frombuffer(b"".join(r["totals"] for r in rows if r["order"] == o), np.int64) for o in (0, 1))
-        count, seen_after, state_count = word_counts[grams.word], pair_counts[grams.pair], word_counts[grams.state]
-        root_arc = np.log10((count + 1) / (tokens + types + 1))
-        failure_arc = np.log10(strength / (state_count + strength))
-        arc = np.log10((seen_after + strength * 10 ** root_arc) / (state_count + strength))
-        step = np.where(seen_after > 0, arc, failure_arc + root_arc)
+        seen = [np.frombuffer(b"".join(r["totals"] for r in rows if r["order"] == o), np.int64)[grams.at[o]] for o in ORDERS]
+        step = root_arc = np.log10((seen[0] + 1) / (tokens + types + 1))
+        for order in ORDERS[1:]:
+            left = np.r_[0, seen[order - 1][:-1]] + strength          # how often the state was left, with its failure arc
+            arc = np.log10((seen[order] + strength * 10 ** step) / left)
+            step = np.where(seen[order] > 0, arc, np.log10(strength / left) + step)
         starts = np.cumsum(grams.lengths) - grams.lengths
-        return pa.table({
-            "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"), "n_tokens": grams.lengths,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-            "train_tokens": np.full(len(starts), tokens),
-            "base_score": np.add.reduceat(root_arc, starts), "score": np.add.reduceat(step, starts)})
+        sums = lambda values: np.add.reduceat(values[grams.own], starts)
+        row, doc_id, held = (blocks.column(c)[0].values for c in ("row", "doc_id", "held_out"))
+        return pa.table({"row": row, "doc_id": doc_id, "held_out": held, "n_tokens": grams.lengths, "n_known": sums((seen[0] > 0).astype(np.int64)),
+                         "base_score": sums(root_arc), "score": sums(step)})
     return run
 
 
@@ -140,14 +171,15 @@ def score_documents(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
     ``base_score`` is the log10 probability by word frequencies alone,
     ``score`` that of the automaton.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = math.ceil(max(size, 1) / BLOCK_BYTES)
-    range_bits = math.ceil(math.log2(n_blocks))
-    blocks = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"),
-                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
-    asked = blocks.groupBy("block").applyInArrow(ask(range_bits), "range long, block long, order long, keys binary, counts binary")
-    answers = stored(asked.groupBy("range").applyInArrow(
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    blocks = stored(texts.mapInArrow(read_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "token_blocks")
+    range_bits = math.ceil(math.log2(max(blocks.count(), 1)))
+    asked = blocks.mapInArrow(ask(range_bits), "range long, block long, order long, keys binary, counts binary")
+    answers = stored(asked.groupBy("range", "order").applyInArrow(
         total, "block long, range long, order long, totals binary, types long, tokens long"), "ngram_totals")
     tokens, types = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
-    return (blocks.groupBy("block").cogroup(answers.select("block", "range", "order", "totals").groupBy("block"))
+    read = (blocks.groupBy("block").cogroup(answers.select("block", "range", "order", "totals").groupBy("block"))
             .applyInArrow(traverse(tokens, types, strength), SCORES))
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return read.groupBy("row", "doc_id", "held_out").agg(*sums).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -230,20 +230,32 @@ def test_packing_plan_is_close_to_the_fewest_sequences():
     assert sum(times for _, times in plan) <= 1.01 * (counts * np.arange(513)).sum() / 512 + 1
 
 
-def test_language_model_is_a_smoothed_bigram_model(docs, rows, empty):
+@pytest.mark.parametrize("block", [8_000_000, 500])
+def test_language_model_backs_off_from_two_words_to_none(docs, rows, empty, monkeypatch, block):
     from binascii import crc32
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block)      # small blocks cut texts into pieces
     tokens = [[*(r[1] or "").encode().lower().split(), None] for r in rows]
-    learnt = [t for r, t in zip(rows, tokens) if r[0] is None or crc32(str(r[0]).encode()) % 7 != 2]
+    held = [r[0] is not None and crc32(str(r[0]).encode()) % 7 == 2 for r in rows]
+    learnt = [t for h, t in zip(held, tokens) if not h]
     words = Counter(w for t in learnt for w in t)
     pairs = Counter(p for t in learnt for p in zip([None, *t], t))
+    triples = Counter(p for t in learnt for p in zip([None, *t], t, t[1:]))
     n, v, k = sum(words.values()), len(words), language_model.STRENGTH
     want = []
-    for r, t in zip(rows, tokens):
-        p = [(words[w] + 1) / (n + v + 1) for w in t]
-        score = sum(math.log10((pairs[a, b] + k * q) / (words[a] + k)) for a, b, q in zip([None, *t], t, p))
-        want.append((r[0], n, round(sum(map(math.log10, p)), 3), round(score, 3)))
+    for r, h, t in zip(rows, held, tokens):
+        base = score = 0.0
+        for i, w in enumerate(t):
+            p = (words[w] + 1) / (n + v + 1)
+            base += math.log10(p)
+            before = [None, *t][i]
+            p = (pairs[before, w] + k * p) / (words[before] + k)
+            if i:
+                state = ([None, *t][i - 1], before)
+                p = (triples[*state, w] + k * p) / (pairs[state] + k)
+            score += math.log10(p)
+        want.append((r[0], h, len(t), sum(w in words for w in t), n, round(base, 3), round(score, 3)))
     got = language_model.score_documents(docs).collect()
-    same([(r.doc_id, r.train_tokens, round(r.base_score, 3), round(r.score, 3)) for r in got], want)
+    same([(*r[:5], round(r.base_score, 3), round(r.score, 3)) for r in got], want)
     assert language_model.score_documents(empty).count() == 0
 
 
