@@ -46,6 +46,8 @@ END = np.uint64(xxhash.xxh64_intdigest(b" end"))
 NOTHING = np.uint64(xxhash.xxh64_intdigest(b" nothing"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (0, 1, 2)
+#: Blocks' worth of n-grams in a key range.
+RANGE_BLOCKS = 4
 BLOCK = "row array<long>, doc_id array<long>, held_out array<boolean>, tokens binary"
 SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -55,6 +57,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
+def grouped(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes first, then all second ones: small numbers then compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def ungrouped(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that :func:`grouped` was given."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
 def pieces(text: str | None) -> Iterator[np.ndarray]:
     """The tokens of a text in parts of bounded size, each after the two tokens before it."""
     data = (text or "").encode("utf-8", "replace").lower()
@@ -122,7 +134,7 @@ def ask(range_bits: int):
                 keys, counted = grams.keys[order], learnt & ~grams.begins if order == 2 else learnt
                 counts = np.bincount(grams.at[order], counted, len(keys)).astype(np.int64)
                 cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
-                rows += [(r, order, keys[a:b].tobytes(), counts[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                rows += [(r, order, grouped(np.diff(keys[a:b], prepend=np.uint64(0))), grouped(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             ranges, orders, keys, counts = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array([block.as_py()] * len(rows), pa.int64()), pa.array(orders, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["range", "block", "order", "keys", "counts"])
@@ -132,12 +144,12 @@ def ask(range_bits: int):
 def total(table: pa.Table) -> pa.Table:
     """Sum one key range of one order over all blocks and answer each block in its own order."""
     asked = table.select(["range", "block", "order", "keys", "counts"]).to_pylist()
-    keys = np.frombuffer(b"".join(r["keys"] for r in asked), np.uint64)
-    counts = np.frombuffer(b"".join(r["counts"] for r in asked), np.int64)
+    keys = np.concatenate([np.cumsum(ungrouped(r["keys"], np.uint64), dtype=np.uint64) for r in asked])
+    counts = np.concatenate([ungrouped(r["counts"]) for r in asked])
     _, at = np.unique(keys, return_inverse=True)
     sums = np.bincount(at, counts).astype(np.int64)
     ends = np.cumsum([len(r["keys"]) // 8 for r in asked])
-    answers = [a.tobytes() for a in np.split(sums[at], ends[:-1])]
+    answers = [grouped(a) for a in np.split(sums[at], ends[:-1])]
     # The range's own totals go with its first answer.
     first = np.arange(len(asked)) == 0
     words = first & (asked[0]["order"] == 0)
@@ -151,7 +163,7 @@ def traverse(tokens: int, types: int, strength: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(blocks.column("tokens")[0].as_py())
         rows = sorted(answers.select(["order", "range", "totals"]).to_pylist(), key=lambda r: (r["order"], r["range"]))
-        seen = [np.frombuffer(b"".join(r["totals"] for r in rows if r["order"] == o), np.int64)[grams.at[o]] for o in ORDERS]
+        seen = [np.concatenate([ungrouped(r["totals"]) for r in rows if r["order"] == o])[grams.at[o]] for o in ORDERS]
         step = root_arc = np.log10((seen[0] + 1) / (tokens + types + 1))
         for order in ORDERS[1:]:
             left = np.r_[0, seen[order - 1][:-1]] + strength          # how often the state was left, with its failure arc
@@ -173,7 +185,7 @@ def score_documents(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     blocks = stored(texts.mapInArrow(read_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "token_blocks")
-    range_bits = math.ceil(math.log2(max(blocks.count(), 1)))
+    range_bits = math.ceil(math.log2(max(blocks.count() / RANGE_BLOCKS, 1)))
     asked = blocks.mapInArrow(ask(range_bits), "range long, block long, order long, keys binary, counts binary")
     answers = stored(asked.groupBy("range", "order").applyInArrow(
         total, "block long, range long, order long, totals binary, types long, tokens long"), "ngram_totals")
