@@ -47,7 +47,10 @@ NOTHING = np.uint64(xxhash.xxh64_intdigest(b" nothing"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 ORDERS = (0, 1, 2)
 #: Blocks' worth of n-grams in a key range.
-RANGE_BLOCKS = 4
+RANGE_BLOCKS = 2
+#: Bits of an n-gram's hash beyond those that number the blocks. A block has up to 2**20 n-grams of an order, so
+#: in a corpus of any size one in 2**16 shares its hash with another and is counted with it. Words have all 64 bits.
+SPARE_BITS = 36
 BLOCK = "row array<long>, doc_id array<long>, held_out array<boolean>, tokens binary"
 SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
@@ -104,7 +107,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Grams:
     """The n-grams that end at each token of a block: distinct keys in order, and each token's place among them."""
 
-    def __init__(self, tokens: bytes):
+    def __init__(self, tokens: bytes, key_bits: int):
         block = unpacked(tokens)
         self.lengths = block["lengths"] - 2
         starts = np.cumsum(block["lengths"]) - block["lengths"]
@@ -116,21 +119,21 @@ class Grams:
         for _ in ORDERS[1:]:
             state = np.r_[NOTHING, gram[:-1]]
             gram = (state ^ (state >> np.uint64(29))) * MIX + last
-            keys, at = np.unique(gram, return_inverse=True)
+            keys, at = np.unique(gram >> np.uint64(64 - key_bits), return_inverse=True)
             self.keys.append(keys)
             self.at.append(at)
 
 
-def ask(range_bits: int):
-    """A block's training counts, one row for each order and key range."""
-    bounds = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(64 - range_bits) if range_bits else np.zeros(1, np.uint64)
+def ask(orders: tuple[int, ...], range_bits: int, key_bits: int):
+    """A block's training counts, one row for each of ``orders`` and each key range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, held, tokens in ((b, h.as_py(), t.as_py()) for batch in batches for b, h, t in zip(*(batch.column(c) for c in ("block", "held_out", "tokens")))):
-            grams = Grams(tokens)
+            grams = Grams(tokens, key_bits)
             learnt = grams.own & ~np.repeat(np.array(held, bool), grams.lengths + 2)
             rows = []
-            for order in ORDERS:
+            for order in orders:
+                bounds = np.array([r << ((key_bits if order else 64) - range_bits) for r in range(1 << range_bits)], np.uint64)
                 keys, counted = grams.keys[order], learnt & ~grams.begins if order == 2 else learnt
                 counts = np.bincount(grams.at[order], counted, len(keys)).astype(np.int64)
                 cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
@@ -157,11 +160,11 @@ def total(table: pa.Table) -> pa.Table:
                      "totals": pa.array(answers, pa.binary()), "types": words * int((sums > 0).sum()), "tokens": words * int(sums.sum())})
 
 
-def traverse(tokens: int, types: int, strength: float):
+def traverse(tokens: int, types: int, strength: float, key_bits: int):
     """Read each text of a block through its part of the automaton."""
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(blocks.column("tokens")[0].as_py())
+        grams = Grams(blocks.column("tokens")[0].as_py(), key_bits)
         rows = sorted(answers.select(["order", "range", "totals"]).to_pylist(), key=lambda r: (r["order"], r["range"]))
         seen = [np.concatenate([ungrouped(r["totals"]) for r in rows if r["order"] == o])[grams.at[o]] for o in ORDERS]
         step = root_arc = np.log10((seen[0] + 1) / (tokens + types + 1))
@@ -185,13 +188,18 @@ def score_documents(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     blocks = stored(texts.mapInArrow(read_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "token_blocks")
-    range_bits = math.ceil(math.log2(max(blocks.count() / RANGE_BLOCKS, 1)))
-    asked = blocks.mapInArrow(ask(range_bits), "range long, block long, order long, keys binary, counts binary")
-    answers = stored(asked.groupBy("range", "order").applyInArrow(
-        total, "block long, range long, order long, totals binary, types long, tokens long"), "ngram_totals")
-    tokens, types = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("types")).first())
-    read = (blocks.groupBy("block").cogroup(answers.select("block", "range", "order", "totals").groupBy("block"))
-            .applyInArrow(traverse(tokens, types, strength), SCORES))
+    n_blocks = max(blocks.count(), 1)
+    range_bits = math.ceil(math.log2(max(n_blocks / RANGE_BLOCKS, 1)))
+    key_bits = min(SPARE_BITS + math.ceil(math.log2(n_blocks)), 64)
+
+    def totals(*orders: int) -> DataFrame:
+        asked = blocks.mapInArrow(ask(orders, range_bits, key_bits), "range long, block long, order long, keys binary, counts binary")
+        return asked.groupBy("range", "order").applyInArrow(total, "block long, range long, order long, totals binary, types long, tokens long")
+
+    words = stored(totals(0), "word_totals")
+    tokens, types = (int(x or 0) for x in words.agg(F.sum("tokens"), F.sum("types")).first())
+    answers = words.union(totals(1, 2)).select("block", "range", "order", "totals")
+    read = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(traverse(tokens, types, strength, key_bits), SCORES)
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     return read.groupBy("row", "doc_id", "held_out").agg(*sums).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
