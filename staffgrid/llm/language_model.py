@@ -138,8 +138,8 @@ def ask(orders: tuple[int, ...], range_bits: int, key_bits: int):
                 counts = np.bincount(grams.at[order], counted, len(keys)).astype(np.int64)
                 cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
                 rows += [(r, order, grouped(np.diff(keys[a:b], prepend=np.uint64(0))), grouped(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            ranges, orders, keys, counts = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array([block.as_py()] * len(rows), pa.int64()), pa.array(orders, pa.int64()),
+            ranges, asked, keys, counts = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array([block.as_py()] * len(rows), pa.int64()), pa.array(asked, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["range", "block", "order", "keys", "counts"])
     return run
 
