@@ -85,8 +85,11 @@ def pieces(text: str | None) -> Iterator[np.ndarray]:
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as blocks of tokens, one row each."""
     def block() -> pa.RecordBatch:
-        words, word = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
-        tokens = packed(words=words, word=word.astype(np.int32), lengths=np.array([len(p[3]) for p in parts]))
+        words, word, times = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers.
+        by_use = np.argsort(-times)
+        number = np.argsort(by_use)[word]
+        tokens = packed(words=words[by_use], word=np.frombuffer(grouped(number), np.uint8), lengths=np.array([len(p[3]) for p in parts]))
         rows, ids, held, _ = zip(*parts)
         return pa.RecordBatch.from_arrays([pa.array([list(rows)], pa.list_(pa.int64())), pa.array([list(ids)], pa.list_(pa.int64())),
                                            pa.array([list(held)], pa.list_(pa.bool_())), pa.array([tokens], pa.binary())],
@@ -111,11 +114,13 @@ class Grams:
         block = unpacked(tokens)
         self.lengths = block["lengths"] - 2
         starts = np.cumsum(block["lengths"]) - block["lengths"]
-        self.own = np.ones(len(block["word"]), bool)              # the two tokens before a piece only tell its state
+        words, at = np.unique(block["words"], return_inverse=True)
+        word = at[ungrouped(block["word"])]
+        self.own = np.ones(len(word), bool)              # the two tokens before a piece only tell its state
         self.own[starts] = self.own[starts + 1] = False
-        last = block["words"][block["word"]]
+        last = words[word]
         self.begins = np.r_[False, False, last[:-2] == NOTHING]
-        self.keys, self.at, gram = [block["words"]], [block["word"]], last
+        self.keys, self.at, gram = [words], [word], last
         for _ in ORDERS[1:]:
             state = np.r_[NOTHING, gram[:-1]]
             gram = (state ^ (state >> np.uint64(29))) * MIX + last
