@@ -13,9 +13,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     In each round a node takes the smallest root among its neighbours, and then
     that root's own, so chains shorten by half. Only minimums are kept, so a
-    node with very many neighbours is no larger a group than any other.
+    node with very many neighbours is no larger a group than any other. Links may
+    be many more than Spark expects, so they are never broadcast.
     """
-    edges = checkpointed(links.select("node", "peer").union(links.select("peer", "node")).distinct())
+    ends = F.inline(F.array(F.struct("node", "peer"), F.struct(F.col("peer").alias("node"), F.col("node").alias("peer"))))
+    edges = checkpointed(links.select(ends).distinct()).hint("merge")
     state = checkpointed(edges.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("root")))
     while True:
         of = state.select(F.col("node").alias("of"), F.col("root").alias("seen"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgrid.functions.text import login_key, utrim
@@ -38,20 +38,21 @@ def moved_rows(tables: dict[str, DataFrame], removed: DataFrame) -> DataFrame:
 def likely_duplicate_staff(employees: DataFrame) -> DataFrame:
     """Accounts whose names within one department differ by one edit at most, in groups: employee_id, group_id.
 
-    Each distinct name lists itself without one character, for every character.
-    Names that lose the same place to the same rest differ by a replacement, and
-    a name that equals another's rest lacks one character of it. So every shared
-    entry is a true match, no two names are compared, and a common surname is no
-    larger a group than a rare one.
+    Each distinct name lists itself whole, as place 0, and without one character,
+    for every character. Names that lose the same place to the same rest differ by
+    a replacement, and a name that equals another's rest lacks one character of it.
+    So all names of a department with one rest are a whole name and its extensions
+    by one character, or replacements of each other; no two names are compared, and
+    a common surname is no larger a group than a rare one. The lists are many times
+    the names, so they meet in windows; a join might send them to every executor.
     """
     name = F.regexp_replace(utrim(F.lower("full_name")), r"(?U)\s+", " ")
     staff = employees.select("employee_id", F.coalesce(F.col("department_id").cast("string"), F.lit("-")).alias("department"), name.alias("name")).filter("name <> ''")
     names = staff.groupBy("department", "name").agg(F.min("employee_id").alias("node"), F.count("*").alias("n"))
-    rests = names.select("department", "name", "node", F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("place")).selectExpr(
-        "department", "concat(substring(name, 1, place - 1), substring(name, place + 1)) AS rest", "place", "node")
-    first = rests.groupBy("department", "rest", "place").agg(F.min("node").alias("peer"))
-    replaced = join_per_key(rests, first, ["department", "rest", "place"], "inner").filter("node <> peer").select("node", "peer")
-    whole = names.select("department", F.col("name").alias("rest"), F.col("node").alias("peer"))
-    roots = linked_groups(replaced.union(rests.join(whole, ["department", "rest"]).select("node", "peer")))
+    rests = names.select("department", "name", "node", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place")).selectExpr(
+        "department", "if(place = 0, name, concat(substring(name, 1, place - 1), substring(name, place + 1))) AS rest", "place", "node")
+    whole = F.max(F.when(F.col("place") == 0, F.col("node"))).over(Window.partitionBy("department", "rest"))
+    replaced = F.min("node").over(Window.partitionBy("department", "rest", "place"))
+    roots = linked_groups(rests.select("node", F.coalesce(whole, replaced).alias("peer")).filter("node <> peer"))
     grouped = names.join(roots, "node", "left").select("department", "name", F.coalesce("root", "node").alias("group_id"), (F.col("root").isNotNull() | (F.col("n") > 1)).alias("shared"))
-    return join_per_key(staff, grouped, ["department", "name"], "inner").filter("shared").select("employee_id", "group_id")
+    return join_per_key(staff.hint("merge"), grouped, ["department", "name"], "inner").filter("shared").select("employee_id", "group_id")

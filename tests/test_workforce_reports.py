@@ -80,6 +80,17 @@ def test_likely_duplicates_equal_all_pairs(spark):
     assert shared and sorted(map(tuple, got)) == sorted((i, g) for i, g in group.items() if g in shared)
 
 
+def test_names_without_a_character_are_not_broadcast(spark):
+    # Made-up names, a third of them twice with one more letter; lists of their parts exceed the limit.
+    rows = [(i, f"u{i}", None, f"{random.Random(i // 3).getrandbits(120):x}" + "z" * (i % 3 == 1), "Employee", 1) for i in range(6_000)]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "2MB")
+    try:
+        got = accounts.likely_duplicate_staff(frame(spark, "employees", rows)).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted(map(tuple, got)) == [(i, i - i % 3) for i in range(6_000)]
+
+
 def test_merging_accounts_again_removes_nothing(spark):
     names = ["employees", "schedules", "attendance", "leaves"]
     stored = dict(zip(names, tables(spark, data_dir("odd"), *names)))
