@@ -40,6 +40,28 @@ def test_a_busy_account_is_ordered_hour_by_hour(spark):
     assert "EvalPython" not in plan
 
 
+def exploded(plan) -> int:
+    """How many rows the executed plan's generators made."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return exploded(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return exploded(plan.plan())
+    children = [plan.children().apply(i) for i in range(plan.children().length())]
+    return (plan.metrics().apply("numOutputRows").value() if name == "Generate" else 0) + sum(map(exploded, children))
+
+
+def test_hours_are_listed_per_department_not_per_employee(spark):
+    # Made-up plans: 50 people, each 20 hours on each of 10 days.
+    employees = frame(spark, "employees", [(i, f"u{i}", None, None, "Employee", 1) for i in range(50)])
+    plans = [(10 * i + d, i, dt.date(2024, 4, d + 1), 1, None, None, "Planned") for i in range(50) for d in range(10)]
+    shifts = frame(spark, "shifts", [(1, "long", 0, 20 * 3600, 0)])
+    report = timesheets.hourly_staffing(employees, frame(spark, "schedules", plans), shifts, frame(spark, "punches", []), "2024-04-01", "2024-04-30")
+    got = report.collect()
+    assert {(r.hour_start, r.n_planned, r.n_present) for r in got} == {(dt.datetime(2024, 4, d + 1, h), 50, 0) for d in range(10) for h in range(20)}
+    assert len(got) < exploded(report._jdf.queryExecution().executedPlan()) < 50 * 10 * 20 / 2
+
+
 def test_rolling_a_roster_forward_twice_adds_nothing(spark):
     schedules, employees, leaves = tables(spark, data_dir("odd"), "schedules", "employees", "leaves")
     once = rosters.roll_forward_roster(schedules, employees, leaves, "2024-04-30").checkpoint()
