@@ -99,6 +99,12 @@ def test_forecast_is_the_mean_of_the_weeks_that_the_log_covers(spark):
         forecasts.forecast_staffing(employees, *none, frame(spark, "punches", rows), "2024-04-22", days=8)
 
 
+def test_forecast_works_out_past_hours_once(spark):
+    names = ["employees", "schedules", "shifts", "punches"]
+    plan = forecasts.forecast_staffing(*tables(spark, data_dir("sf0.001"), *names), "2024-04-24")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 0      # past hours are read from a kept table
+
+
 def test_pseudonyms_are_keyed_hashes(spark):
     secret = bytes(range(64))           # made up for the test
     key = pseudonyms.secret_key(spark, secret)
