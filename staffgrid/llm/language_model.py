@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffgrid.llm.shared import packed, ship, stored, unpacked
+from staffgrid.llm.shared import packed, ship, stored, stored_by, unpacked
 
 ship(__name__)
 
@@ -60,14 +60,25 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def grouped(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with all their first bytes first, then all second ones: small numbers then compress well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+def by_byte(numbers: np.ndarray) -> np.ndarray:
+    """All first bytes of the numbers, then all second ones and so on: small numbers then compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.ravel()
 
 
-def ungrouped(data: bytes, kind: type = np.int64) -> np.ndarray:
-    """The numbers that :func:`grouped` was given."""
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+def from_bytes(data: np.ndarray, kind: type) -> np.ndarray:
+    """The numbers that :func:`by_byte` was given."""
+    return data.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def squeezed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed, after their count."""
+    return len(numbers).to_bytes(4, "little") + pa.compress(by_byte(numbers), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that :func:`squeezed` was given."""
+    size = 8 * int.from_bytes(data[:4], "little")
+    return from_bytes(np.frombuffer(pa.decompress(data[4:], size, codec="zstd"), np.uint8), kind)
 
 
 def pieces(text: str | None) -> Iterator[np.ndarray]:
@@ -86,7 +97,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as blocks of tokens, one row each."""
     def block() -> pa.RecordBatch:
         words, word = np.unique(np.concatenate([p[3] for p in parts]), return_inverse=True)
-        tokens = packed(words=words, word=word.astype(np.int32), lengths=np.array([len(p[3]) for p in parts]))
+        tokens = packed(words=by_byte(np.diff(words, prepend=np.uint64(0))), word=by_byte(word.astype(np.int32)), lengths=np.array([len(p[3]) for p in parts]))
         rows, ids, held, _ = zip(*parts)
         return pa.RecordBatch.from_arrays([pa.array([list(rows)], pa.list_(pa.int64())), pa.array([list(ids)], pa.list_(pa.int64())),
                                            pa.array([list(held)], pa.list_(pa.bool_())), pa.array([tokens], pa.binary())],
@@ -109,13 +120,14 @@ class Grams:
 
     def __init__(self, tokens: bytes, key_bits: int):
         block = unpacked(tokens)
+        words, word = np.cumsum(from_bytes(block["words"], np.uint64), dtype=np.uint64), from_bytes(block["word"], np.int32)
         self.lengths = block["lengths"] - 2
         starts = np.cumsum(block["lengths"]) - block["lengths"]
-        self.own = np.ones(len(block["word"]), bool)              # the two tokens before a piece only tell its state
+        self.own = np.ones(len(word), bool)                       # the two tokens before a piece only tell its state
         self.own[starts] = self.own[starts + 1] = False
-        last = block["words"][block["word"]]
+        last = words[word]
         self.begins = np.r_[False, False, last[:-2] == NOTHING]
-        self.keys, self.at, gram = [block["words"]], [block["word"]], last
+        self.keys, self.at, gram = [words], [word], last
         for _ in ORDERS[1:]:
             state = np.r_[NOTHING, gram[:-1]]
             gram = (state ^ (state >> np.uint64(29))) * MIX + last
@@ -137,7 +149,7 @@ def ask(orders: tuple[int, ...], range_bits: int, key_bits: int):
                 keys, counted = grams.keys[order], learnt & ~grams.begins if order == 2 else learnt
                 counts = np.bincount(grams.at[order], counted, len(keys)).astype(np.int64)
                 cuts = np.r_[np.searchsorted(keys, bounds), len(keys)]
-                rows += [(r, order, grouped(np.diff(keys[a:b], prepend=np.uint64(0))), grouped(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                rows += [(r, order, squeezed(np.diff(keys[a:b], prepend=np.uint64(0))), squeezed(counts[a:b])) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             ranges, asked, keys, counts = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(ranges, pa.int64()), pa.array([block.as_py()] * len(rows), pa.int64()), pa.array(asked, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(counts, pa.binary())], ["range", "block", "order", "keys", "counts"])
@@ -147,12 +159,12 @@ def ask(orders: tuple[int, ...], range_bits: int, key_bits: int):
 def total(table: pa.Table) -> pa.Table:
     """Sum one key range of one order over all blocks and answer each block in its own order."""
     asked = table.select(["range", "block", "order", "keys", "counts"]).to_pylist()
-    keys = np.concatenate([np.cumsum(ungrouped(r["keys"], np.uint64), dtype=np.uint64) for r in asked])
-    counts = np.concatenate([ungrouped(r["counts"]) for r in asked])
+    parts = [np.cumsum(unsqueezed(r["keys"], np.uint64), dtype=np.uint64) for r in asked]
+    keys, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
+    counts = np.concatenate([unsqueezed(r["counts"]) for r in asked])
     _, at = np.unique(keys, return_inverse=True)
     sums = np.bincount(at, counts).astype(np.int64)
-    ends = np.cumsum([len(r["keys"]) // 8 for r in asked])
-    answers = [grouped(a) for a in np.split(sums[at], ends[:-1])]
+    answers = [squeezed(a) for a in np.split(sums[at], ends[:-1])]
     # The range's own totals go with its first answer.
     first = np.arange(len(asked)) == 0
     words = first & (asked[0]["order"] == 0)
@@ -166,7 +178,7 @@ def traverse(tokens: int, types: int, strength: float, key_bits: int):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(blocks.column("tokens")[0].as_py(), key_bits)
         rows = sorted(answers.select(["order", "range", "totals"]).to_pylist(), key=lambda r: (r["order"], r["range"]))
-        seen = [np.concatenate([ungrouped(r["totals"]) for r in rows if r["order"] == o])[grams.at[o]] for o in ORDERS]
+        seen = [np.concatenate([unsqueezed(r["totals"]) for r in rows if r["order"] == o])[grams.at[o]] for o in ORDERS]
         step = root_arc = np.log10((seen[0] + 1) / (tokens + types + 1))
         for order in ORDERS[1:]:
             left = np.r_[0, seen[order - 1][:-1]] + strength          # how often the state was left, with its failure arc
@@ -187,7 +199,7 @@ def score_documents(docs: DataFrame, strength: float = STRENGTH) -> DataFrame:
     ``score`` that of the automaton.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    blocks = stored(texts.mapInArrow(read_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "token_blocks")
+    blocks = stored_by(texts.mapInArrow(read_blocks, BLOCK).withColumn("block", F.monotonically_increasing_id()), "block", "token_blocks")
     n_blocks = max(blocks.count(), 1)
     range_bits = math.ceil(math.log2(max(n_blocks / RANGE_BLOCKS, 1)))
     key_bits = min(SPARE_BITS + math.ceil(math.log2(n_blocks)), 64)

@@ -44,3 +44,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_location(df.sparkSession, name)
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`stored`, in buckets of ``key``: later grouping by ``key`` reads them in place and shuffles no second copy.
+
+    Only a catalog's tables can have buckets. The entry goes as soon as the table is read; its files stay.
+    """
+    spark, path = df.sparkSession, new_location(df.sparkSession, name)
+    table = "spark_catalog.default." + path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).saveAsTable(table, format="parquet", path=path, compression="zstd")
+    read = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return read

@@ -259,6 +259,13 @@ def test_language_model_backs_off_from_two_words_to_none(docs, rows, empty, monk
     assert language_model.score_documents(empty).count() == 0
 
 
+def test_language_model_keeps_one_copy_of_the_tokens(spark, docs):
+    scored = language_model.score_documents(docs)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 3        # n-grams by range, answers by block, pieces by text; the blocks stay where they are
+    assert not [t for t in spark.catalog.listTables("spark_catalog.default") if t.name.startswith("token_blocks")]
+
+
 def test_licences_are_found_by_name_and_notice(spark, empty):
     notice = "Redistribution and use in source and binary forms, with or without modification, are permitted"
     docs = spark.createDataFrame([(1, "x MIT License, mit license"), (2, "Licensed under CC BY-NC 4.0."), (3, notice), (4, None),
