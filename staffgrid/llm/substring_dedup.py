repeated_passages: rank only phrases that share a trigger

Symptom: on 0.1 GB of documents, finding the repeats took the largest stage of the job, 21 s of task time.
Evidence: every distinct phrase was ranked, though equal strings always lie in phrases with equal triggers. Most phrases of a copied passage are alone with their trigger once exact copies are set aside.
Fix: phrases are sent with a short form of their trigger, and only those that still share one are ranked. Within a block, only phrases that share a trigger are looked up among earlier ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1145 -> 620 s, shuffle 2.18 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 14312 -> 5746 s, shuffle 26.25 -> 26.90 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 20.41 GB, longest task 76 -> 27 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 497 -> 225 s, shuffle 0.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -130,20 +130,17 @@ class Block:
     def dictionary(self, phrases_with: np.ndarray) -> None:
         """Choose the phrases that may repeat; set apart those equal to an earlier one of this block."""
         entries: dict[bytes, int] = {}
-        sent, copies, split = [], [], []
-        for i in np.flatnonzero(phrases_with[self.which] > 1).tolist():
-            first, size = int(self.first[i]), int(self.size[i])
-            if entries.setdefault(self.data[first: first + size + LENGTH - 1], first) != first:
-                copies.append((first, size))
-            elif phrases_with[self.which[i]] > COMMON:
-                split.append((first, size))
-            else:
-                sent.append(i)
-        sent = np.array(sent, np.int64)
-        own, again, own_key = self.single_strings(np.array(split, np.int64).reshape(-1, 2))
+        total, copy = phrases_with[self.which], np.zeros(len(self.key), bool)
+        # Equal phrases have equal triggers, so one whose trigger is alone in this block has no copy here.
+        for i in np.flatnonzero((total > 1) & (self.times[self.which] > 1)).tolist():
+            first = int(self.first[i])
+            copy[i] = entries.setdefault(self.data[first: first + int(self.size[i]) + LENGTH - 1], first) != first
+        sent = np.flatnonzero((total > 1) & (total <= COMMON) & ~copy)
+        places = np.stack([self.first, self.size], 1)
+        own, again, own_key = self.single_strings(places[(total > COMMON) & ~copy])
         ones = lambda at: np.stack([at, np.ones_like(at)], 1)
-        self.copies = np.concatenate([np.array(copies, np.int64).reshape(-1, 2), ones(again)])
-        rows = np.concatenate([np.stack([self.first[sent], self.size[sent]], 1), ones(own)])
+        self.copies = np.concatenate([places[copy], ones(again)])
+        rows = np.concatenate([places[sent], ones(own)])
         keys = np.concatenate([self.key[sent], own_key])
         order = np.argsort(keys, kind="stable")
         self.sent_first, self.sent_size, self.sent_key = rows[order, 0], rows[order, 1], keys[order]
@@ -201,13 +198,13 @@ def ask_phrases(bits: int):
             block = Block(number, packed)
             block.dictionary(joined(answers, np.int32))
             document = np.searchsorted(block.ends, block.sent_first, "right")
-            place = np.stack([block.ids[document], np.full(len(document), number), block.sent_first, block.sent_size], 1)
+            place = np.stack([block.ids[document], block.sent_first, block.sent_size], 1)
+            short_key = block.sent_key.astype(np.uint32)                 # of one range; the few that clash are only ranked for nothing
             for r, a, b in by_range(block.sent_key, bits):
                 text = b"".join(block.data[f: f + n + LENGTH - 1] for f, n in zip(block.sent_first[a:b].tolist(), block.sent_size[a:b].tolist()))
-                rows.append((r, number, place[a:b].tobytes(), text))
-        columns = list(zip(*rows)) or [[]] * 4
-        return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.binary())],
-                        ["range", "block", "places", "text"])
+                rows.append((r, number, place[a:b].tobytes(), short_key[a:b].tobytes(), text))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [[]] * 5, kinds)], ["range", "block", "places", "keys", "text"])
     return run
 
 
@@ -226,15 +223,19 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def mark_repeats(table: pa.Table) -> pa.Table:
     """For each phrase of each block, a bit for every string that occurred earlier."""
-    asked = [np.frombuffer(p, np.int64).reshape(-1, 4) for p in table.column("places").to_pylist()]
+    asked = [np.frombuffer(p, np.int64).reshape(-1, 3) for p in table.column("places").to_pylist()]
     places, data = np.concatenate(asked), np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8)
-    sizes = places[:, 3]
+    keys, sizes = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32), places[:, 2]
     ends = np.append(0, np.cumsum(sizes + LENGTH - 1))
-    order = np.lexsort((places[:, 2], places[:, 1], places[:, 0]))       # the order of the parse
+    blocks = np.repeat(table.column("block").to_numpy(), [len(a) for a in asked])
+    order = np.lexsort((places[:, 1], blocks, places[:, 0]))             # the order of the parse
     # Only the first copy of a phrase is ranked; all strings of the others occurred in it.
     texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(data)])
     _, copy = np.unique(texts.dictionary_encode().indices.to_numpy()[order], return_index=True)
-    order = order[np.sort(copy)]
+    first_copies = order[np.sort(copy)]
+    # Equal strings have equal keys, and no phrase holds a string twice: a key that is alone now has no repeats.
+    _, which, times = np.unique(keys[first_copies], return_inverse=True, return_counts=True)
+    order = first_copies[times[which] > 1]
     data = np.frombuffer(texts.take(pa.array(order)).buffers()[2] or b"", np.uint8)
     own = sizes[order]
     begin = np.cumsum(own + LENGTH - 1) - (own + LENGTH - 1)
@@ -243,7 +244,7 @@ def mark_repeats(table: pa.Table) -> pa.Table:
     _, first, which = np.unique(suffix_ranks(data, np.repeat(begin, own) + within), return_index=True, return_inverse=True)
     later = first[which] != np.arange(len(phrase))
     bits = np.uint64(0xFFFFFFFFFFFFFFFF) >> (STRINGS - sizes).astype(np.uint64)
-    bits[order] = 0
+    bits[first_copies] = 0
     np.bitwise_or.at(bits, phrase[later], np.uint64(1) << within[later].astype(np.uint64))
     answers = [x.tobytes() for x in np.split(bits, np.cumsum([len(a) for a in asked])[:-1])]
     return pa.table({"block": table.column("block"), "range": table.column("range"), "answer": pa.array(answers, pa.binary())})
@@ -296,7 +297,7 @@ def _apply(docs: DataFrame, result, schema) -> DataFrame:
     reply = "block long, range long, answer binary"
     triggers = stored(asked.groupBy("range").applyInArrow(count_phrases, reply), "trigger_counts")
     phrases = (blocks.groupBy("block").cogroup(triggers.groupBy("block"))
-               .applyInArrow(ask_phrases(bits + 1), "range long, block long, places binary, text binary"))
+               .applyInArrow(ask_phrases(bits + 1), "range long, block long, places binary, keys binary, text binary"))
     repeats = stored(phrases.groupBy("range").applyInArrow(mark_repeats, reply), "repeated_strings")
     answers = triggers.withColumn("about", F.lit(0)).union(repeats.withColumn("about", F.lit(1)))
     wanted = to_arrow_schema(spark.createDataFrame([], schema).schema)

@@ -149,6 +149,22 @@ def test_phrases_with_a_common_short_line_are_not_one_group(spark, monkeypatch):
     assert len(got) == 400 and all(len(r.kept) == r.n_bytes for r in got)
 
 
+def test_only_phrases_that_share_a_trigger_are_ranked(spark, monkeypatch):
+    # Made-up documents: the second repeats the first from its 1,001st byte on, the third repeats it whole.
+    text = random.Random(3).randbytes(3000).hex()
+    ranks = substring_dedup.suffix_ranks
+
+    def bounded(data, starts):
+        assert len(data) < 1000
+        return ranks(data, starts)
+
+    monkeypatch.setattr(substring_dedup, "suffix_ranks", bounded)
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 4_000)
+    rows = [(1, text), (2, "x" * 50 + text[1000:]), (3, text), (4, None), (4, "")]
+    got = substring_dedup.repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    same([(r.doc_id, bytes(r.kept).decode()) for r in got], [(1, text), (2, "x" * 50), (3, ""), (4, ""), (4, "")])
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, rows):
     passage = " ".join(ascii_words(rows[7][1])[10:40])
