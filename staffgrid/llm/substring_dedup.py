repeated_passages: parse texts in pieces that fit a core's cache

Symptom: after ranking became cheaper, most of the Python time went into parsing each block's texts.
Evidence: a piece of 1 MB makes arrays of 8 MB, and each of some twenty steps read and wrote them in main memory. Parsing 39 MB took 2.8 to 3.5 CPU seconds, with pieces of 50 KB 1.6 to 1.8.
Fix: texts are parsed 50 KB at a time. Phrases don't depend on the size of a piece.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1145 -> 620 s, shuffle 2.18 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 135 -> 102 MB; at 6 GB of input CPU 14312 -> 5746 s, shuffle 26.25 -> 26.90 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 20.41 GB, longest task 76 -> 27 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 497 -> 225 s, shuffle 0.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -46,7 +46,7 @@ LENGTH = 100                      # bytes of a string that counts as repeated
 TRIGGER = 37                      # bytes under the rolling hash
 STRINGS = LENGTH - TRIGGER + 1    # most strings in a phrase: 64, one bit each
 BLOCK_BYTES = 4_000_000
-PARSED_AT_ONCE = 1_000_000
+PARSED_AT_ONCE = 50_000           # bytes; hashes take 8 each, so a step's arrays stay in a core's cache
 #: A trigger of more phrases than this, about 3 MB of text, is split by string.
 COMMON = 20_000
 MULTIPLIER = 0x9E3779B97F4A7C15

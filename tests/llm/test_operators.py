@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,21 @@ def test_only_phrases_that_share_a_trigger_are_ranked(spark, monkeypatch):
     same([(r.doc_id, bytes(r.kept).decode()) for r in got], [(1, text), (2, "x" * 50), (3, ""), (4, ""), (4, "")])
 
 
+def test_texts_are_parsed_in_small_pieces_with_the_same_phrases(monkeypatch):
+    texts = [prose(i, 2000) for i in range(40)] + [None, "", "short", prose(50, 30_000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    sink, parse, sizes = pa.BufferOutputStream(), substring_dedup.phrases, []
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    monkeypatch.setattr(substring_dedup, "phrases", lambda data, ends: sizes.append((len(data), len(ends))) or parse(data, ends))
+    small = substring_dedup.Block(0, sink.getvalue())
+    assert all(size <= 50_000 or n == 1 for size, n in sizes)
+    monkeypatch.setattr(substring_dedup, "PARSED_AT_ONCE", 10_000_000)
+    whole = substring_dedup.Block(0, sink.getvalue())
+    assert len(sizes) > 2 and sizes[-1][1] == len(texts)
+    assert all((getattr(small, x) == getattr(whole, x)).all() for x in ("first", "size", "key"))
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark, rows):
     passage = " ".join(ascii_words(rows[7][1])[10:40])
